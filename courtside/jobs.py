@@ -20,7 +20,8 @@ from courtside.sources.tables import load
 
 
 def _t(spark: SparkSession, d: str, *names: str) -> list[DataFrame]:
-    return [load(spark, d, n) for n in names]
+    """Input tables by name; ``rating_pages`` comes parsed once and checkpointed."""
+    return [R.prepared_pages(load(spark, d, n)) if n == "rating_pages" else load(spark, d, n) for n in names]
 
 
 # ---------------------------------------------------------------- ratings pages
@@ -57,7 +58,7 @@ def latest_page_per_source_season(spark, d):
 
 
 def page_text_nodes(spark, d):
-    (pages,) = _t(spark, d, "rating_pages")
+    pages = load(spark, d, "rating_pages")
     return R.page_text_nodes(pages)
 
 
@@ -221,3 +222,168 @@ def bracket_champions(spark, d):
 def describe_bracket_results(spark, d):
     results, _ = B.resolve(*_bracket_inputs(spark, d))
     return B.describe_bracket_results(results)
+
+
+# ---------------------------------------------------------------- training table and model
+
+from courtside.plans import evaluation as E  # noqa: E402
+from courtside.plans import training as TR  # noqa: E402
+
+
+def _ratings(spark, d):
+    pages, aliases = _t(spark, d, "rating_pages", "name_aliases")
+    return R.ingest_ratings_a(pages, aliases), R.ingest_ratings_b(pages, aliases)
+
+
+def model_games(spark, d) -> DataFrame:
+    ra, rb = _ratings(spark, d)
+    return TR.build_model_games(_log(spark, d), ra, rb)
+
+
+def build_model_games(spark, d):
+    """Training table of past bracket games; replaces the stored table."""
+    return replace_table(model_games(spark, d), store_root(spark, d), "model_games", ["season"])
+
+
+def audit_unmatched_names(spark, d):
+    ra, rb = _ratings(spark, d)
+    return TR.audit_unmatched_names(_log(spark, d), ra, rb)
+
+
+def audit_summary(spark, d):
+    ra, rb = _ratings(spark, d)
+    log = _log(spark, d)
+    return TR.audit_summary(TR.build_model_games(log, ra, rb), TR.audit_unmatched_names(log, ra, rb))
+
+
+def target_season(spark, d) -> int:
+    """Default target season: the largest season with a bracket."""
+    return load(spark, d, "bracket_matchups").agg(F.max("season")).first()[0]
+
+
+def model_rows(spark, d, target: int | None = None) -> DataFrame:
+    t = target_season(spark, d) if target is None else target
+    return TR.training_rows(model_games(spark, d), t)
+
+
+def split_train_test(spark, d):
+    return model_rows(spark, d).select(*TR.KEY, "is_train")
+
+
+def _fit(spark, d, target=None):
+    rows = model_rows(spark, d, target).cache()
+    return rows, TR.fit_win_model(rows)
+
+
+def train_win_model(spark, d):
+    """Cross-validated win model; the weights are persisted as a table."""
+    rows, sel = _fit(spark, d)
+    rows.unpersist()
+    return replace_table(TR.weights_frame(spark, sel), store_root(spark, d), "model_weights")
+
+
+def cv_grid_scores(spark, d):
+    rows, sel = _fit(spark, d)
+    rows.unpersist()
+    return E.cv_grid_scores(spark, sel)
+
+
+def rank_coefficients(spark, d):
+    rows, sel = _fit(spark, d)
+    rows.unpersist()
+    return E.rank_coefficients(spark, sel)
+
+
+def holdout_report(spark, d):
+    rows, sel = _fit(spark, d)
+    return E.classification_report(E.scored(rows.where(~F.col("is_train")), sel))
+
+
+def holdout_scores(spark, d):
+    rows, sel = _fit(spark, d)
+    return E.probability_scores(E.scored(rows.where(~F.col("is_train")), sel))
+
+
+def calibration_table(spark, d):
+    rows, sel = _fit(spark, d)
+    return E.calibration_table(E.scored(rows.where(~F.col("is_train")), sel))
+
+
+def feature_ablation(spark, d):
+    rows = model_rows(spark, d).cache()
+    return E.feature_ablation(rows)
+
+
+def rolling_season_backtest(spark, d):
+    rows = TR.training_rows(model_games(spark, d), None).cache()
+    return E.rolling_season_backtest(rows)
+
+
+def predict_target_brackets(spark, d, target: int | None = None):
+    """Train on seasons before the target, resolve the target season's brackets, store them."""
+    t = target_season(spark, d) if target is None else target
+    rows, sel = _fit(spark, d, t)
+    weights, intercept = TR.model_dict(sel)
+    matchups, entrants, ra, rb = _bracket_inputs(spark, d)
+    matchups = matchups.where(F.col("season") == t)
+    results, unresolved = B.resolve(matchups, entrants, ra, rb, weights, intercept)
+    root = store_root(spark, d)
+    replace_table(unresolved, root, "unresolved_target_brackets")
+    ordered = results.orderBy(*B.BRACKET, "round_no", "matchup_id").select(
+        "division", "season", "round_name", "matchup_id", "team", "opponent", "p", "winner", "winner_p")
+    return replace_table(ordered, root, "target_predictions")
+
+
+# ---------------------------------------------------------------- cross checks
+
+from courtside.plans import crosscheck as X  # noqa: E402
+
+
+def rating_leakage_check(spark, d):
+    pages, log = _t(spark, d, "rating_pages", "game_log")
+    return X.rating_leakage_check(R.latest_page_per_source_season(pages), log)
+
+
+def bracket_shape_check(spark, d):
+    matchups, entrants = _t(spark, d, "bracket_matchups", "entrants")
+    return X.bracket_shape_check(matchups, entrants)
+
+
+def record_reconciliation(spark, d):
+    ra, _ = _ratings(spark, d)
+    return X.record_reconciliation(ra, _log(spark, d))
+
+
+def entrant_consistency(spark, d):
+    entrants, matchups, log = _t(spark, d, "entrants", "bracket_matchups", "game_log")
+    return X.entrant_consistency(entrants, matchups, log)
+
+
+def conference_strength(spark, d):
+    ra, _ = _ratings(spark, d)
+    return X.conference_strength(ra, load(spark, d, "entrants"))
+
+
+def source_rank_agreement(spark, d):
+    ra, rb = _ratings(spark, d)
+    return X.source_rank_agreement(ra, rb)
+
+
+def team_season_panel(spark, d):
+    ra, rb = _ratings(spark, d)
+    return X.team_season_panel(ra, rb, G.season_standings(_log(spark, d)), load(spark, d, "entrants"))
+
+
+def rating_drift_by_season(spark, d):
+    ra, rb = _ratings(spark, d)
+    return X.rating_drift_by_season(ra, rb)
+
+
+def approx_rating_quantiles(spark, d):
+    ra, _ = _ratings(spark, d)
+    return X.approx_rating_quantiles(ra)
+
+
+def bracket_backtest(spark, d):
+    picks = B.score_round_one(*_bracket_inputs(spark, d))
+    return X.bracket_backtest(picks, _log(spark, d))

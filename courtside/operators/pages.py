@@ -70,6 +70,11 @@ def with_nodes(pages: DataFrame) -> DataFrame:
     column is dropped right after it.
     """
     ok = (F.col("http_status") == 200) & F.col("html").isNotNull()
+    # Parsing is CPU-bound; when the scan gives fewer partitions than cores
+    # (few large files), spread the pages before the Python step.
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        pages = pages.repartition(cores)
     return (pages.withColumn("fetched", ok)
             .withColumn("nodes", F.when(F.col("fetched"), page_nodes_udf(F.col("html"))))
             .drop("html"))

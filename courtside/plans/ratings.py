@@ -17,6 +17,22 @@ from courtside.operators.aliases import apply_aliases
 from courtside.operators.pages import (A_STATS, B_LAYOUTS, B_NODE3, B_TEXT_FIELDS, latest_usable,
                                        ratings_a_rows, ratings_b_rows, typed_pages)
 from courtside.functions.text import DECIMAL_PATTERN, INT_PATTERN, strip
+from courtside.session import cut_lineage
+
+def _typed(pages: DataFrame) -> DataFrame:
+    """Typed pages: ``pages`` itself when already typed, else parse it."""
+    return pages if "reason" in pages.columns else typed_pages(pages)
+
+
+def prepared_pages(pages: DataFrame) -> DataFrame:
+    """Parse every page once and checkpoint the typed records (html dropped).
+
+    Jobs that use the ratings several times (both sides of a game, both
+    publishers, counts and rows) read this checkpoint instead of walking the
+    HTML again for each use.
+    """
+    return cut_lineage(typed_pages(pages).drop("nodes"))
+
 
 RATINGS_A_COLUMNS = ["page_id", "position", "division", "season", "team", "conf", "rank", "wins", "losses",
                      *A_STATS]
@@ -37,7 +53,7 @@ def page_text_nodes(pages: DataFrame) -> DataFrame:
 
 def source_a_records(pages: DataFrame) -> DataFrame:
     """Raw 11-field records of every usable source A page, with their labels."""
-    t = typed_pages(pages).where(F.col("reason").isNull() & (F.col("source") == "A"))
+    t = _typed(pages).where(F.col("reason").isNull() & (F.col("source") == "A"))
     r = t.select("page_id", F.explode("a_records").alias("r"))
     return r.select("page_id", F.col("r.position").alias("position"),
                     F.get("r.fields", 0).alias("rank_text"), F.get("r.fields", 1).alias("wl_text"),
@@ -47,21 +63,21 @@ def source_a_records(pages: DataFrame) -> DataFrame:
 
 def source_b_records(pages: DataFrame) -> DataFrame:
     """Raw anchored runs of every usable source B page, one row per run."""
-    t = typed_pages(pages).where(F.col("reason").isNull() & (F.col("source") == "B"))
+    t = _typed(pages).where(F.col("reason").isNull() & (F.col("source") == "B"))
     r = t.select("page_id", "layout", F.explode("b_records").alias("r"))
     return r.select("page_id", F.col("r.position").alias("position"), "layout", F.col("r.nodes").alias("nodes"))
 
 
 def quarantine_malformed_pages(pages: DataFrame) -> DataFrame:
     """Every unusable page with its first reason: fetch_failed, bad_shape or empty."""
-    t = typed_pages(pages)
+    t = _typed(pages)
     return t.where(F.col("reason").isNotNull()).select(
         "page_id", "source", "division", "season", "fetched_at", "http_status", "reason")
 
 
 def latest_page_per_source_season(pages: DataFrame) -> DataFrame:
     """The page ingestion uses per (source, division, season), with fetch counts."""
-    t = typed_pages(pages)
+    t = _typed(pages)
     counts = t.groupBy("source", "division", "season").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.count(F.when(F.col("reason").isNull(), 1)).alias("usable"),
@@ -87,17 +103,17 @@ def _ratings_b(typed: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def ingest_ratings_a(pages: DataFrame, aliases: DataFrame) -> DataFrame:
     """Typed source A ratings of the latest usable page per division and season."""
-    return _ratings_a(typed_pages(pages.where(F.col("source") == "A")), aliases)
+    return _ratings_a(_typed(pages).where(F.col("source") == "A"), aliases)
 
 
 def ingest_ratings_b(pages: DataFrame, aliases: DataFrame) -> DataFrame:
     """Typed source B ratings, each page in its season's layout."""
-    return _ratings_b(typed_pages(pages.where(F.col("source") == "B")), aliases)
+    return _ratings_b(_typed(pages).where(F.col("source") == "B"), aliases)
 
 
 def ratings_with_labels(pages: DataFrame, aliases: DataFrame, source: str) -> DataFrame:
     """Ingested rows of one source that also keep the publisher's label."""
-    typed = typed_pages(pages.where(F.col("source") == source))
+    typed = _typed(pages).where(F.col("source") == source)
     rows = (ratings_a_rows if source == "A" else ratings_b_rows)(latest_usable(typed))
     rows = rows.withColumn("source", F.lit(source))
     return apply_aliases(rows, "label", aliases)
@@ -105,7 +121,7 @@ def ratings_with_labels(pages: DataFrame, aliases: DataFrame, source: str) -> Da
 
 def canonicalize_names(pages: DataFrame, aliases: DataFrame) -> DataFrame:
     """Distinct (source, label) of the ingested records with their mapping status."""
-    typed = typed_pages(pages)
+    typed = _typed(pages)
     latest = latest_usable(typed)
     labels = (ratings_a_rows(latest).select(F.lit("A").alias("source"), "label")
               .unionByName(ratings_b_rows(latest).select(F.lit("B").alias("source"), "label"))
@@ -133,7 +149,7 @@ def infer_numeric_columns(pages: DataFrame) -> DataFrame:
     """
     from courtside.functions.text import tokens
     from courtside.operators.pages import b_predictor_node
-    t = typed_pages(pages).where(F.col("reason").isNull())
+    t = _typed(pages).where(F.col("reason").isNull())
     a_names = ["rank", "wl", *A_STATS]
     a = (t.where(F.col("source") == "A").select(F.explode("a_records").alias("r"))
          .select(F.lit("A").alias("source"), F.lit("table").alias("layout"),
@@ -173,7 +189,7 @@ def expected_page_manifest(pages: DataFrame, game_log: DataFrame, first: int = 2
     end = F.lit(last) if last is not None else game_log.select(F.max("season")).scalar()
     manifest = divs.select("division", F.explode(F.sequence(F.lit(first), end)).alias("season"))
     manifest = manifest.select(F.explode(F.array(F.lit("A"), F.lit("B"))).alias("source"), "division", "season")
-    t = typed_pages(pages)
+    t = _typed(pages)
     ok = F.col("fetched")
     counts = t.groupBy("source", "division", "season").agg(
         F.count(F.lit(1)).alias("fetches"),
@@ -197,7 +213,7 @@ def page_revisions(pages: DataFrame) -> DataFrame:
     however many teams a page lists.
     """
     from pyspark.sql.window import Window
-    t = typed_pages(pages.where(F.col("source") == "A")).where(F.col("reason").isNull())
+    t = _typed(pages).where(F.col("source") == "A").where(F.col("reason").isNull())
     fetch = t.select("page_id", "division", "season", "fetched_at")
     w = Window.partitionBy("division", "season").orderBy("fetched_at", "page_id")
     pairs = (fetch.withColumn("old_page", F.lag("page_id").over(w))
