@@ -387,3 +387,105 @@ def approx_rating_quantiles(spark, d):
 def bracket_backtest(spark, d):
     picks = B.score_round_one(*_bracket_inputs(spark, d))
     return X.bracket_backtest(picks, _log(spark, d))
+
+
+# ---------------------------------------------------------------- bracket odds
+
+from courtside.plans import bracket_odds as O  # noqa: E402
+
+
+def round_reach_probabilities(spark, d):
+    return O.round_reach_probabilities(*_bracket_inputs(spark, d))
+
+
+def monte_carlo_bracket_odds(spark, d):
+    return O.monte_carlo_bracket_odds(*_bracket_inputs(spark, d))
+
+
+# ---------------------------------------------------------------- maintained tables
+
+def incremental_model_games(spark, d, root: str | None = None):
+    """Add training-table seasons not stored yet; stored seasons are never touched.
+
+    Each new season is written with dynamic partition overwrite, which
+    commits whole partitions at job end, so a run stopped midway leaves no
+    half season, and a rerun rewrites only what is still missing.
+    """
+    from courtside.sources.store import overwrite_partitions, table_dir
+    root = root or store_root(spark, d)
+    name = "model_games_incremental"
+    cols = ["season", "game_date", "winner", "rows_in_key", "entry_id", "team", "opponent", "wins"]
+    log = _log(spark, d)
+    present = TR.bracket_games(log).select("season").distinct()
+    if table_exists(spark, root, name):
+        stored = spark.read.parquet(table_dir(root, name)).select("season").distinct()
+        todo = [r[0] for r in present.join(stored, "season", "left_anti").collect()]
+    else:
+        todo = [r[0] for r in present.collect()]
+    if todo:
+        ra, rb = _ratings(spark, d)
+        new = TR.build_model_games(log.where(F.col("season").isin(todo)), ra, rb)
+        # keep one row per contest key, as the training table has it
+        new = new.dropDuplicates(["season", "game_date", "winner"]).select(*cols)
+        overwrite_partitions(new, root, name, ["season"])
+    stored = spark.read.parquet(table_dir(root, name))
+    return stored.select(*[stored[c] for c in cols])
+
+
+REFRESH_ORDER = ["ingest_ratings_a", "ingest_ratings_b", "quarantine_malformed_pages", "build_model_games",
+                 "audit_unmatched_names", "audit_summary", "train_win_model"]
+
+
+def refresh_all(spark, d):
+    """Rebuild every stored table from scratch: ratings, then games, then the model.
+
+    Each step replaces its own table (a rerun after a stop rewrites whole
+    tables, never appends to half-written ones).  Missing inputs stop the job
+    with a :class:`courtside.sources.tables.MissingInputError` before anything
+    is written.
+    """
+    for n in ("game_log", "rating_pages", "name_aliases", "entrants", "bracket_matchups"):
+        load(spark, d, n)
+    root = store_root(spark, d)
+    pages, aliases = _t(spark, d, "rating_pages", "name_aliases")
+    log = _log(spark, d)
+    counts = []
+    ra = replace_table(R.ingest_ratings_a(pages, aliases), root, "ratings_a", ["season"])
+    counts.append(("ingest_ratings_a", ra.count()))
+    rb = replace_table(R.ingest_ratings_b(pages, aliases), root, "ratings_b", ["season"])
+    counts.append(("ingest_ratings_b", rb.count()))
+    q = replace_table(R.quarantine_malformed_pages(pages), root, "quarantine")
+    counts.append(("quarantine_malformed_pages", q.count()))
+    mg = replace_table(TR.build_model_games(log, ra, rb), root, "model_games", ["season"])
+    counts.append(("build_model_games", mg.count()))
+    un = replace_table(TR.audit_unmatched_names(log, ra, rb), root, "unmatched_names")
+    counts.append(("audit_unmatched_names", un.count()))
+    summ = replace_table(TR.audit_summary(mg, un), root, "audit_summary")
+    counts.append(("audit_summary", summ.count()))
+    rows = TR.training_rows(mg, target_season(spark, d)).cache()
+    sel = TR.fit_win_model(rows)
+    rows.unpersist()
+    w = replace_table(TR.weights_frame(spark, sel), root, "model_weights")
+    counts.append(("train_win_model", w.count()))
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+def upsert_game_log(spark, batches: list[DataFrame], table: str) -> DataFrame:
+    """Merge log batches, in order, into the maintained current-log table."""
+    from courtside.sources.snapshots import upsert_latest
+    from courtside.sources.tables import GAME_LOG, conform
+    out = None
+    for b in batches:
+        out = upsert_latest(conform(b, GAME_LOG), table, ["entry_id"], ["recorded_at"])
+    return out
+
+
+def upsert_team_ratings(spark, batches: list[DataFrame], aliases: DataFrame, root: str) -> DataFrame:
+    """Merge batches of source A pages into the maintained ratings A table."""
+    from courtside.streaming.pages import current_tables, merge_pages
+    for b in batches:
+        merge_pages(b, aliases, root, sources=("A",))
+    return current_tables(spark, root)["A"]
+
+
+from courtside.sources.store import table_exists  # noqa: E402
