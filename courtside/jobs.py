@@ -489,3 +489,17 @@ def upsert_team_ratings(spark, batches: list[DataFrame], aliases: DataFrame, roo
 
 
 from courtside.sources.store import table_exists  # noqa: E402
+
+
+def fetch_rating_pages(spark, d, first: int = 2003):
+    """Expected pages for the log's divisions, resolved against the saved fetches.
+
+    Stored as the raw pages table, partitioned by season.  With network
+    access, ``courtside.sources.fetch.fetch_pages(manifest, http_fetcher())``
+    takes the archive's place.
+    """
+    from courtside.sources.fetch import fetch_from_archive, page_manifest
+    log = _log(spark, d)
+    manifest = page_manifest(log.select("division").distinct(), first, log.select(F.max("season")).scalar())
+    pages = fetch_from_archive(manifest, load(spark, d, "rating_pages"))
+    return replace_table(pages, store_root(spark, d), "raw_pages", ["season"])
