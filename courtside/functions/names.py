@@ -15,6 +15,7 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -30,6 +31,6 @@ def normal_form(name: str | None) -> str | None:
     return _WS.sub(" ", s)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normal_form_udf(names: pd.Series) -> pd.Series:
     return names.map(normal_form)
