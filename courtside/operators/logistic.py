@@ -6,26 +6,32 @@ season-by-season backtests need tens to hundreds of such fits on the same
 rows.  Rather than one optimiser run (and one Spark job per iteration) per
 fit, every model advances together: each Newton iteration is **one**
 aggregate over the rows, grouped by model id, that returns each model's loss,
-gradient and Hessian sums.  Only those fixed-size sums (13 + 78 numbers per
-model) reach the driver, which solves a 12 x 12 system per model.
+gradient and Hessian sums.  Only those fixed-size sums (2 + 12 + 78 numbers
+per model) reach the driver, which solves a 12 x 12 system per model.
 
-Rows carry an array of the model ids they train; the small table of current
-weights is joined to the exploded rows.  Its size is bounded by the number of
-models (fixed by the grid, not by the data), and Spark's adaptive planner
-broadcasts it when it is below the broadcast threshold.
+Rows carry an array of the model ids they train.  The current weights (one
+short vector per model, bounded by the grid size, not by the data) travel
+with the per-partition function.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Ship this module's code with the per-partition function.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @dataclass
 class ModelSpec:
     """One fit: regularisation strength ``c`` and the features it may use."""
@@ -68,48 +74,74 @@ def _linear(features: list[str]) -> Column:
     return z
 
 
+def _partial_sums(features: list[str], label: str, models_col: str, current: dict[int, np.ndarray]):
+    """Per-partition function: per model, row count, loss, gradient and Hessian sums."""
+    k = len(features)
+
+    def run(batches):
+        acc: dict[int, np.ndarray] = {}
+        for pdf in batches:
+            ex = pdf.explode(models_col)
+            ex = ex[ex[models_col].notna()]
+            if ex.empty:
+                continue
+            for mid, grp in ex.groupby(models_col, sort=False):
+                w = current.get(int(mid))
+                if w is None:
+                    continue
+                x = np.hstack([np.ones((len(grp), 1)), grp[features].to_numpy(dtype=float)])
+                y = grp[label].to_numpy(dtype=float)
+                z = x @ w
+                p = 1.0 / (1.0 + np.exp(-z))
+                loss = float(np.sum(np.maximum(z, 0.0) + np.log1p(np.exp(-np.abs(z))) - y * z))
+                g = x.T @ (p - y)
+                h = (x.T * (p * (1.0 - p))) @ x
+                part = np.concatenate([[len(grp), loss], g, h[np.triu_indices(k + 1)]])
+                acc[int(mid)] = acc.get(int(mid), 0.0) + part
+        yield pd.DataFrame({"_mid": list(acc.keys()), "_stats": [v.tolist() for v in acc.values()]},
+                           columns=["_mid", "_stats"])
+    return run
+
+
 def _sums(rows: DataFrame, features: list[str], label: str, models_col: str,
           current: dict[int, np.ndarray]) -> dict[int, tuple]:
-    """One aggregate: per model, row count, loss sum, gradient and Hessian sums."""
+    """One pass: per model, row count, loss sum, gradient and Hessian sums.
+
+    Each partition reduces its rows to one fixed-size vector per model with
+    NumPy (Arrow batches in, a few rows out); ``reduceByKey`` adds the
+    partial vectors with map-side combining, so only models x 93 numbers
+    reach the driver whatever the row count.
+    """
     k = len(features)
-    spark = rows.sparkSession
-    w = _weights_frame(spark, current, k)
-    ex = rows.select(*features, label, F.explode(models_col).alias("_mid")).join(w, "_mid")
-    z = _linear(features)
-    y = F.col(label).cast("double")
-    ex = ex.select("_mid", *features, y.alias("_y"), z.alias("_z"))
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_z")))
-    ex = ex.select("_mid", *features, "_y", "_z", p.alias("_p"))
-    r = F.col("_p") - F.col("_y")
-    s = F.col("_p") * (F.lit(1.0) - F.col("_p"))
-    xs = [F.lit(1.0)] + [F.col(c) for c in features]
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(_log_loss(F.col("_z"), F.col("_y"))).alias("loss")]
-    aggs += [F.sum(r * xs[i]).alias(f"g{i}") for i in range(k + 1)]
-    aggs += [F.sum(s * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(k + 1) for j in range(i, k + 1)]
+    parts = rows.select(*features, label, models_col).mapInPandas(
+        _partial_sums(features, label, models_col, current), "_mid int, _stats array<double>")
+    summed = parts.rdd.map(lambda r: (r[0], np.array(r[1]))).reduceByKey(lambda a, b: a + b).collect()
+    iu = np.triu_indices(k + 1)
     out = {}
-    for row in ex.groupBy("_mid").agg(*aggs).collect():
-        d = row.asDict()
-        g = np.array([d[f"g{i}"] for i in range(k + 1)])
+    for mid, v in summed:
+        n, loss, g = int(round(v[0])), float(v[1]), v[2:k + 3]
         h = np.zeros((k + 1, k + 1))
-        for i in range(k + 1):
-            for j in range(i, k + 1):
-                h[i, j] = h[j, i] = d[f"h{i}_{j}"]
-        out[d["_mid"]] = (d["n"], d["loss"], g, h)
+        h[iu] = v[k + 3:]
+        h = h + np.triu(h, 1).T
+        out[mid] = (n, loss, g, h)
     return out
 
 
 def fit_many(rows: DataFrame, features: list[str], label: str, models_col: str,
-             specs: dict[int, ModelSpec], max_iter: int = 100, tol: float = 1e-10) -> dict[int, FittedModel]:
+             specs: dict[int, ModelSpec], max_iter: int = 100, tol: float = 1e-10,
+             init: dict[int, np.ndarray] | None = None) -> dict[int, FittedModel]:
     """Fit every model in ``specs`` on the rows listing its id in ``models_col``.
 
     Damped Newton: a full step is taken when it lowers the objective,
     otherwise the step is halved from the last accepted point.  A model stops
     when its step is below ``tol`` relative to its weights.  Rows should be
-    cached by the caller; each iteration reads them once for all models still
-    running.
+    cached or checkpointed by the caller; each iteration reads them once for
+    all models still running.  ``init`` gives starting points (intercept
+    first) by model id.
     """
     k = len(features)
-    state = {m: np.zeros(k + 1) for m in specs}
+    init = init or {}
+    state = {m: np.array(init[m], dtype=float) if m in init else np.zeros(k + 1) for m in specs}
     best = {m: (math.inf, np.zeros(k + 1), None) for m in specs}  # objective, point, step
     alpha = {m: 1.0 for m in specs}
     iters = {m: 0 for m in specs}

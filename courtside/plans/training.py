@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from courtside.operators.features import A_VALUES, B_VALUES, FEATURE_NAMES, FEATURES
 from courtside.operators.gamelog import KEY, current_log, one_row_per_key, seeded_draw, with_contest_key
 from courtside.operators.logistic import FittedModel, ModelSpec, c_grid, fit_many, scored_by_model
+from courtside.session import cut_lineage
 
 GAME_COLUMNS = ["season", "game_date", "winner", "rows_in_key", "entry_id", "division", "team", "opponent", "wins",
                 "seed", "opponent_seed", "rpi", "opponent_rpi"]
@@ -156,17 +157,16 @@ def select_and_fit(rows: DataFrame, experiments: list[Experiment], cs: list[floa
                 specs[mid] = ModelSpec(c, exp.active)
                 train_ids.append(F.when(exp.where & (F.col("fold") != f), F.lit(mid)))
                 eval_ids.append(F.when(exp.where & (F.col("fold") == f), F.lit(mid)))
-    rows = rows.select(*FEATURE_NAMES, "label", "fold",
-                       F.filter(F.array(*train_ids), lambda x: x.isNotNull()).alias("_train"),
-                       F.filter(F.array(*eval_ids), lambda x: x.isNotNull()).alias("_eval")).cache()
-    try:
-        fitted = fit_many(rows, FEATURE_NAMES, "label", "_train", specs)
-        ev = scored_by_model(rows, FEATURE_NAMES, "_eval", fitted)
-        acc = ev.groupBy("_mid").agg(F.count(F.lit(1)).alias("n"),
-                                     F.avg(((F.col("_z") > 0).cast("int") == F.col("label")).cast("double")).alias("acc"))
-        accs = {r["_mid"]: (r["n"], r["acc"]) for r in acc.collect()}
-    finally:
-        rows.unpersist()
+    # the fitting loop plans one small job per iteration: start it from a
+    # checkpoint, not from the long lineage that built the rows
+    rows = cut_lineage(rows.select(*FEATURE_NAMES, "label", "fold",
+                                   F.filter(F.array(*train_ids), lambda x: x.isNotNull()).alias("_train"),
+                                   F.filter(F.array(*eval_ids), lambda x: x.isNotNull()).alias("_eval")))
+    fitted = fit_many(rows, FEATURE_NAMES, "label", "_train", specs)
+    ev = scored_by_model(rows, FEATURE_NAMES, "_eval", fitted)
+    acc = ev.groupBy("_mid").agg(F.count(F.lit(1)).alias("n"),
+                                 F.avg(((F.col("_z") > 0).cast("int") == F.col("label")).cast("double")).alias("acc"))
+    accs = {r["_mid"]: (r["n"], r["acc"]) for r in acc.collect()}
     chosen, grids = {}, {}
     for e, exp in enumerate(experiments):
         grid, best = [], None
@@ -183,19 +183,24 @@ def select_and_fit(rows: DataFrame, experiments: list[Experiment], cs: list[floa
         grids[e] = grid
     refit_specs = {e: ModelSpec(chosen[e], exp.active) for e, exp in enumerate(experiments)}
     all_ids = [F.when(exp.where, F.lit(e)) for e, exp in enumerate(experiments)]
-    return {"_specs": refit_specs, "_ids": all_ids, "_chosen": chosen, "_grids": grids}
+    # warm start for each refit: the mean of its chosen C's fold models
+    init = {}
+    for e in range(len(experiments)):
+        ci = cs.index(chosen[e])
+        pts = [np.concatenate([[fitted[m].intercept], fitted[m].weights])
+               for m in (e * 1000 + ci * folds + f for f in range(folds)) if fitted[m].rows > 0]
+        if pts:
+            init[e] = np.mean(pts, axis=0)
+    return {"_specs": refit_specs, "_ids": all_ids, "_chosen": chosen, "_grids": grids, "_init": init}
 
 
 def fit_experiments(rows: DataFrame, experiments: list[Experiment], cs: list[float] | None = None,
                     folds: int = 3) -> dict[int, Selection]:
     """Select C by cross-validation and refit, for every experiment."""
     sel = select_and_fit(rows, experiments, cs, folds)
-    r = rows.select(*FEATURE_NAMES, "label",
-                    F.filter(F.array(*sel["_ids"]), lambda x: x.isNotNull()).alias("_train")).cache()
-    try:
-        fitted = fit_many(r, FEATURE_NAMES, "label", "_train", sel["_specs"])
-    finally:
-        r.unpersist()
+    r = cut_lineage(rows.select(*FEATURE_NAMES, "label",
+                                F.filter(F.array(*sel["_ids"]), lambda x: x.isNotNull()).alias("_train")))
+    fitted = fit_many(r, FEATURE_NAMES, "label", "_train", sel["_specs"], init=sel["_init"])
     return {e: Selection(experiments[e].name, sel["_chosen"][e], fitted[e], sel["_grids"][e])
             for e in range(len(experiments))}
 
