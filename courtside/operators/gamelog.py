@@ -23,12 +23,18 @@ from pyspark.sql import functions as F
 KEY = ["winner", "game_date", "season"]
 
 
-def current_log(log: DataFrame, key: str = "entry_id", order: str = "recorded_at") -> DataFrame:
+def current_log(log: DataFrame, key: str = "entry_id", order: str = "recorded_at",
+                columns: list[str] | None = None) -> DataFrame:
     """Latest recording per ``key``; identical copies collapse into one row.
 
     ``max`` over a struct led by ``order`` picks the latest row; rows equal in
     key and order are copies, so the rest of the struct never decides.
+    ``columns`` limits the carried columns: Catalyst cannot prune fields out
+    of the aggregate's struct, so callers name what they need and only those
+    columns are read from the scan and shuffled.
     """
+    if columns is not None:
+        log = log.select(key, order, *[c for c in columns if c not in (key, order)])
     rest = [c for c in log.columns if c not in (key, order)]
     latest = F.max(F.struct(order, *rest)).alias("_r")
     return (log.groupBy(key).agg(latest)
@@ -83,9 +89,10 @@ def one_row_per_key(rows: DataFrame, key: list[str], pick: str = "random", seed:
     return out.select(*cols)
 
 
-def current_games(log: DataFrame) -> DataFrame:
+def current_games(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Current rows with a known result, each with its contest key."""
-    return with_contest_key(current_log(log)).where(F.col("wins").isNotNull())
+    cols = None if columns is None else list(dict.fromkeys([*columns, "team", "opponent", "wins", "game_date", "season"]))
+    return with_contest_key(current_log(log, columns=cols)).where(F.col("wins").isNotNull())
 
 
 def games_one_per_key_smallest(log: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from courtside.plans.brackets import BRACKET, with_round_numbers
 
 def rating_leakage_check(latest_pages: DataFrame, log: DataFrame) -> DataFrame:
     """Chosen pages fetched on or after their season's first bracket day."""
-    first = (current_log(log).where(F.col("round_name").isNotNull())
+    first = (current_log(log, columns=["division", "season", "game_date", "round_name"])
+             .where(F.col("round_name").isNotNull())
              .groupBy("division", "season").agg(F.min("game_date").alias("first_bracket_date")))
     j = latest_pages.join(first, ["division", "season"], "left")
     leak = F.when(F.col("first_bracket_date").isNull(), F.lit(None).cast("boolean")) \
@@ -62,7 +63,7 @@ def bracket_shape_check(matchups: DataFrame, entrants: DataFrame) -> DataFrame:
 
 def record_reconciliation(ratings_a: DataFrame, log: DataFrame) -> DataFrame:
     """Published W-L of each source A row against the logged results."""
-    rec = current_log(log).groupBy("division", "season", "team").agg(
+    rec = current_log(log, columns=["division", "season", "team", "wins"]).groupBy("division", "season", "team").agg(
         F.count(F.when(F.col("wins") == 1, 1)).alias("log_wins"),
         F.count(F.when(F.col("wins") == 0, 1)).alias("log_losses"),
         F.count(F.when(F.col("wins").isNull(), 1)).alias("unknown"))
@@ -84,7 +85,8 @@ def entrant_consistency(entrants: DataFrame, matchups: DataFrame, log: DataFrame
     with_n = ent.join(in_slots, [*BRACKET, "team"], "left")
     missing = with_n.where(F.col("n").isNull()).select(*BRACKET, "team", F.lit("missing").alias("issue"), F.lit(1).cast("long").alias("rows"))
     twice = with_n.where(F.col("n") >= 2).select(*BRACKET, "team", F.lit("twice").alias("issue"), F.lit(1).cast("long").alias("rows"))
-    games = current_log(log).where(F.col("round_name").isNotNull()).select(
+    games = current_log(log, columns=["division", "season", "team", "seed", "rpi", "round_name"]).where(
+        F.col("round_name").isNotNull()).select(
         *BRACKET, "team", F.col("seed").alias("g_seed"), F.col("rpi").alias("g_rpi"))
     gj = ent.join(games, [*BRACKET, "team"])
     mism = gj.groupBy(*BRACKET, "team").agg(
@@ -185,7 +187,8 @@ def approx_rating_quantiles(ratings_a: DataFrame, accuracy: int = 10000) -> Data
 
 def bracket_backtest(picks: DataFrame, log: DataFrame) -> DataFrame:
     """First-round picks against the winners recorded in the log, per season."""
-    rows = current_log(log).where(F.col("round_name").isNotNull() & F.col("wins").isNotNull())
+    rows = current_log(log, columns=["division", "season", "round_name", "team", "opponent", "wins"]).where(
+        F.col("round_name").isNotNull() & F.col("wins").isNotNull())
     winner = F.when(F.col("wins") == 1, F.col("team")).otherwise(F.col("opponent"))
     rows = rows.select("division", "season", "round_name", F.least("team", "opponent").alias("_a"),
                        F.greatest("team", "opponent").alias("_b"), winner.alias("_w"))

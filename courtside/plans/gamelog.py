@@ -21,7 +21,7 @@ OUTSIDE = "Non-Division"
 
 def contest_keys(log: DataFrame) -> DataFrame:
     """Every current row with its contest key and how many rows share it."""
-    cur = with_contest_key(current_log(log))
+    cur = with_contest_key(current_log(log, columns=["team", "opponent", "wins", "game_date", "season"]))
     counts = (cur.where(F.col("winner").isNotNull()).groupBy(*KEY)
               .agg(F.count(F.lit(1)).alias("key_rows")))
     return cur.join(counts, KEY, "left").select("entry_id", "winner", "game_date", "season", "key_rows")
@@ -29,13 +29,13 @@ def contest_keys(log: DataFrame) -> DataFrame:
 
 def dedupe_mirrored_games(log: DataFrame, seed: int = 42) -> DataFrame:
     """One current row per game, kept by a seeded draw; the key's row count."""
-    one = one_row_per_key(current_games(log), KEY, pick="random", seed=seed)
+    one = one_row_per_key(current_games(log, columns=[]), KEY, pick="random", seed=seed)
     return one.select("winner", "game_date", "season", "rows_in_key", "entry_id")
 
 
 def season_standings(log: DataFrame) -> DataFrame:
     """Won-lost record and points per (division, season, team)."""
-    cur = current_log(log)
+    cur = current_log(log, columns=["division", "season", "team", "wins", "team_score", "opponent_score", "round_name"])
     scored = F.col("team_score").isNotNull() & F.col("opponent_score").isNotNull()
     g = cur.groupBy("division", "season", "team").agg(
         F.count(F.lit(1)).alias("games"),
@@ -55,7 +55,7 @@ def season_standings(log: DataFrame) -> DataFrame:
 
 def strength_of_schedule(log: DataFrame, top: int = 25) -> DataFrame:
     """Opponents' power rank per (division, season, team) and outside games."""
-    cur = current_log(log)
+    cur = current_log(log, columns=["division", "season", "team", "opponent", "opponent_rpi", "wins"])
     return cur.groupBy("division", "season", "team").agg(
         F.count(F.lit(1)).alias("games"),
         F.count(F.when(F.col("opponent") == OUTSIDE, 1)).alias("outside"),
@@ -66,7 +66,7 @@ def strength_of_schedule(log: DataFrame, top: int = 25) -> DataFrame:
 
 
 def _seeded_games(log: DataFrame) -> DataFrame:
-    rows = current_games(log).where(F.col("round_name").isNotNull() & F.col("seed").isNotNull()
+    rows = current_games(log, ["round_name", "seed", "opponent_seed"]).where(F.col("round_name").isNotNull() & F.col("seed").isNotNull()
                                     & F.col("opponent_seed").isNotNull())
     g = one_row_per_key(rows, KEY, pick="smallest", count_as=None)
     won = F.col("wins") == 1
@@ -95,7 +95,7 @@ def upsets_by_round(log: DataFrame) -> DataFrame:
 
 def favorite_win_rate_by_gap(log: DataFrame, width: int = 5) -> DataFrame:
     """Win rate of the better power rank by rank-gap band, all games and bracket games."""
-    rows = current_games(log).where(F.col("rpi").isNotNull() & F.col("opponent_rpi").isNotNull()
+    rows = current_games(log, ["rpi", "opponent_rpi", "round_name"]).where(F.col("rpi").isNotNull() & F.col("opponent_rpi").isNotNull()
                                     & (F.col("rpi") != F.col("opponent_rpi")))
     g = one_row_per_key(rows, KEY, pick="smallest", count_as=None)
     gap = F.abs(F.col("rpi") - F.col("opponent_rpi"))
@@ -114,7 +114,7 @@ def favorite_win_rate_by_gap(log: DataFrame, width: int = 5) -> DataFrame:
 
 def head_to_head_history(log: DataFrame) -> DataFrame:
     """Games and wins per unordered pair of names that met, over all seasons."""
-    g = one_row_per_key(current_games(log), KEY, pick="smallest", count_as=None)
+    g = one_row_per_key(current_games(log, []), KEY, pick="smallest", count_as=None)
     a, b = F.least("team", "opponent"), F.greatest("team", "opponent")
     return g.groupBy(a.alias("name_a"), b.alias("name_b")).agg(
         F.count(F.lit(1)).alias("games"),
@@ -125,7 +125,7 @@ def head_to_head_history(log: DataFrame) -> DataFrame:
 
 def team_bracket_history(log: DataFrame, entrants: DataFrame) -> DataFrame:
     """Per entrant: bracket games won and played and the last round reached."""
-    rows = current_games(log).where(F.col("round_name").isNotNull())
+    rows = current_games(log, ["division", "round_name"]).where(F.col("round_name").isNotNull())
     sides = rows.select("division", "season", "game_date", "round_name", "winner",
                         F.explode(F.array_distinct(F.array("team", "opponent"))).alias("name"))
     per_day = sides.groupBy("division", "season", "name", "game_date").agg(
@@ -144,7 +144,7 @@ def team_bracket_history(log: DataFrame, entrants: DataFrame) -> DataFrame:
 
 def site_margin(log: DataFrame) -> DataFrame:
     """Win rate and mean scoring margin by site, per division."""
-    cur = current_log(log)
+    cur = current_log(log, columns=["division", "site", "wins", "team_score", "opponent_score"])
     scored = F.col("team_score").isNotNull() & F.col("opponent_score").isNotNull()
     return cur.groupBy("division", "site").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -219,7 +219,8 @@ def _norm_name(c: Column) -> Column:
 
 def mirror_mismatches(log: DataFrame) -> DataFrame:
     """Current rows whose mirrored row is missing, ambiguous or disagrees."""
-    cur = current_log(log).where(F.col("opponent") != OUTSIDE)
+    cur = current_log(log, columns=["season", "game_date", "team", "opponent", "wins", "team_score",
+                                    "opponent_score", "site"]).where(F.col("opponent") != OUTSIDE)
     cur = cur.withColumn("_nt", _norm_name(F.col("team"))).withColumn("_no", _norm_name(F.col("opponent")))
     m = cur.select(F.col("entry_id").alias("m_id"), F.col("game_date").alias("m_date"), F.col("season").alias("m_season"),
                    F.col("_nt").alias("m_nt"), F.col("_no").alias("m_no"), F.col("wins").alias("m_wins"),
@@ -257,7 +258,8 @@ MARGIN_QS = [0.1, 0.5, 0.9, 0.99]
 
 def approx_margin_percentiles(log: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate winning-margin percentiles per bracket round and for other games."""
-    cur = current_log(log).where(F.col("team_score").isNotNull() & F.col("opponent_score").isNotNull())
+    cur = current_log(log, columns=["round_name", "team_score", "opponent_score"]).where(
+        F.col("team_score").isNotNull() & F.col("opponent_score").isNotNull())
     g = cur.select(F.coalesce("round_name", F.lit("none")).alias("group_name"),
                    F.abs(F.col("team_score") - F.col("opponent_score")).alias("margin"))
     agg = g.groupBy("group_name").agg(

@@ -39,7 +39,7 @@ DEFAULT_SEED = 42
 
 def bracket_games(log: DataFrame) -> DataFrame:
     """Current bracket rows after 2002 with a result, each with its contest key."""
-    cur = current_log(log)
+    cur = current_log(log, columns=GAME_COLUMNS[4:] + ["season", "game_date", "round_name"])
     return with_contest_key(cur).where(F.col("round_name").isNotNull() & F.col("wins").isNotNull()
                                        & (F.col("season") > FIRST_SEASON_AFTER))
 
@@ -71,7 +71,8 @@ def build_model_games(log: DataFrame, ratings_a: DataFrame, ratings_b: DataFrame
 
 def audit_unmatched_names(log: DataFrame, ratings_a: DataFrame, ratings_b: DataFrame) -> DataFrame:
     """(season, name) in past bracket games lacking a rating from a publisher."""
-    cur = current_log(log).where(F.col("round_name").isNotNull() & (F.col("season") > FIRST_SEASON_AFTER))
+    cur = current_log(log, columns=["season", "team", "opponent", "round_name"]).where(
+        F.col("round_name").isNotNull() & (F.col("season") > FIRST_SEASON_AFTER))
     names = (cur.select("season", F.explode(F.array_distinct(F.array("team", "opponent"))).alias("name"))
              .groupBy("season", "name").agg(F.count(F.lit(1)).alias("games")))
     a = ratings_a.select("season", F.col("team").alias("name")).distinct().withColumn("_a", F.lit(True))

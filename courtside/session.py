@@ -49,10 +49,15 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder.
+    """Write ``df`` to a new folder under the shared checkpoint root and read it back.
 
-    Used between the rounds of iterative jobs so later rounds do not replan
-    or recompute earlier ones; survives executor loss, unlike a local one.
+    Used between the rounds of iterative jobs and before reuse, so later
+    steps neither replan nor recompute earlier ones.  Unlike
+    ``DataFrame.checkpoint`` (which computes the plan once to count and again
+    to save unless it was persisted) this is a single job, and the files live
+    on shared storage, so the data survives the loss of any executor.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "cut")
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
