@@ -167,21 +167,22 @@ def resolve(matchups: DataFrame, entrants: DataFrame, ratings_a: DataFrame, rati
     max_round = slots.agg(F.max("round_no")).first()[0] or 0
     current = slots.where(F.col("round_no") == 1)
     done, failed = [], []
+    scorable = F.col("complete") & F.col("team").isNotNull() & F.col("opponent").isNotNull()
     for k in range(1, max_round + 1):
-        scored = attach_sides(current, values)
-        ok = scored.where(F.col("complete") & F.col("team").isNotNull() & F.col("opponent").isNotNull())
-        bad = scored.where(~(F.col("complete") & F.col("team").isNotNull() & F.col("opponent").isNotNull()))
-        first_bad = bad.groupBy(*BRACKET).agg(F.min(F.struct("round_no", "matchup_id", "round_name")).alias("_b")) \
-            .select(*BRACKET, F.col("_b.round_name").alias("round_name"), F.col("_b.matchup_id").alias("matchup_id"),
-                    F.col("_b.round_no").alias("round_no"))
-        first_bad = cut_lineage(first_bad)
+        # one materialised step per round; everything below reads it
+        scored = cut_lineage(score(attach_sides(current, values), weights, intercept)
+                             .withColumn("_ok", scorable))
+        first_bad = (scored.where(~F.col("_ok")).groupBy(*BRACKET)
+                     .agg(F.min(F.struct("round_no", "matchup_id", "round_name")).alias("_b"))
+                     .select(*BRACKET, F.col("_b.round_name").alias("round_name"),
+                             F.col("_b.matchup_id").alias("matchup_id"), F.col("_b.round_no").alias("round_no")))
         failed.append(first_bad)
-        good = score(ok.join(first_bad, BRACKET, "left_anti"), weights, intercept)
-        good = cut_lineage(good.select(*RESULT_COLUMNS, "round_no"))
+        good = scored.where(F.col("_ok")).join(first_bad.select(*BRACKET), BRACKET, "left_anti") \
+            .select(*RESULT_COLUMNS, "round_no")
         done.append(good)
         if k < max_round:
             nxt = slots.where(F.col("round_no") == k + 1).join(good.select(*BRACKET).distinct(), BRACKET, "left_semi")
-            current = cut_lineage(advance(good, nxt))
+            current = advance(good, nxt)
     unresolved = failed[0]
     for f in failed[1:]:
         unresolved = unresolved.unionByName(f)

@@ -118,6 +118,7 @@ def source_rank_agreement(ratings_a: DataFrame, ratings_b: DataFrame) -> DataFra
     counts = (ratings_a.groupBy(*BRACKET).agg(F.count(F.lit(1)).alias("a_rows"))
               .join(ratings_b.groupBy(*BRACKET).agg(F.count(F.lit(1)).alias("b_rows")), BRACKET, "full"))
     m = a.where(F.col("_na") == 1).join(b.where(F.col("_nb") == 1), keys)
+    matched = m.groupBy(*BRACKET).agg(F.count(F.lit(1)).alias("matched"))
     m = m.where(F.col("a_rank").isNotNull() & F.col("b_rank").isNotNull())
     w = Window.partitionBy(*BRACKET)
 
@@ -127,11 +128,11 @@ def source_rank_agreement(ratings_a: DataFrame, ratings_b: DataFrame) -> DataFra
         return lower + (ties - 1) / 2.0
 
     m = m.withColumn("ra", avg_rank("a_rank")).withColumn("rb", avg_rank("b_rank"))
-    g = m.groupBy(*BRACKET).agg(F.count(F.lit(1)).alias("matched"), F.corr("ra", "rb").alias("_rho"),
+    g = m.groupBy(*BRACKET).agg(F.count(F.lit(1)).alias("_ranked"), F.corr("ra", "rb").alias("_rho"),
                                 F.max(F.abs(F.col("a_rank") - F.col("b_rank"))).alias("max_gap"),
                                 F.stddev_pop("ra").alias("_sa"), F.stddev_pop("rb").alias("_sb"))
-    out = counts.join(g, BRACKET, "left")
-    rho = F.when((F.coalesce("matched", F.lit(0)) >= 3) & (F.col("_sa") > 0) & (F.col("_sb") > 0), F.col("_rho"))
+    out = counts.join(matched, BRACKET, "left").join(g, BRACKET, "left")
+    rho = F.when((F.coalesce("_ranked", F.lit(0)) >= 3) & (F.col("_sa") > 0) & (F.col("_sb") > 0), F.col("_rho"))
     return out.select(*BRACKET, F.coalesce("a_rows", F.lit(0)).alias("a_rows"), F.coalesce("b_rows", F.lit(0)).alias("b_rows"),
                       F.coalesce("matched", F.lit(0)).alias("matched"), rho.alias("rho"), F.col("max_gap").cast("int").alias("max_gap"))
 

@@ -42,7 +42,10 @@ def live_bracket_progress(matchups: DataFrame, current: DataFrame) -> DataFrame:
     max_round = slots.agg(F.max("round_no")).first()[0] or 0
 
     def decide(s):
-        j = s.withColumn("_a", F.least("team", "opponent")).withColumn("_b", F.greatest("team", "opponent"))
+        # a slot is decided only once both sides are known
+        known = F.col("team").isNotNull() & F.col("opponent").isNotNull()
+        j = (s.withColumn("_a", F.when(known, F.least("team", "opponent")))
+             .withColumn("_b", F.when(known, F.greatest("team", "opponent"))))
         j = j.join(results, [*BRACKET, "round_name", "_a", "_b"], "left")
         return j.drop("_a", "_b")
 

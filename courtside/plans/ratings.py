@@ -160,11 +160,11 @@ def infer_numeric_columns(pages: DataFrame) -> DataFrame:
     nodes = F.col("r.nodes")
     t2, t3 = tokens(F.get(nodes, 1)), tokens(F.get(nodes, 2))
     tp = tokens(F.get(nodes, b_predictor_node(season) - 1))
-    b_fields = [("label", F.get(nodes, 0)), ("rating", F.get(t2, 0))]
+    b_fields = [("team", F.get(nodes, 0)), ("rating", F.get(t2, 0))]
     b_fields += [(n, F.get(t3, i)) for i, n in enumerate(B_NODE3)]
     b_fields += [("predictor", F.get(tp, 0)), ("predictor_rank", F.get(tp, 1))]
     from courtside.operators.pages import b_label
-    b_fields[0] = ("label", b_label(F.get(nodes, 0), season))
+    b_fields[0] = ("team", b_label(F.get(nodes, 0), season))
     b = b.select(F.lit("B").alias("source"), "layout", F.inline(F.array(*[
         F.struct(F.lit(n).alias("field"), v.alias("value")) for n, v in b_fields])))
     vals = a.unionByName(b).withColumn("v", strip(F.col("value")))
