@@ -153,15 +153,24 @@ RESULT_COLUMNS = ["division", "season", "round_name", "matchup_id", "team", "opp
 
 
 def resolve(matchups: DataFrame, entrants: DataFrame, ratings_a: DataFrame, ratings_b: DataFrame,
-            weights=None, intercept=None) -> tuple[DataFrame, DataFrame]:
+            weights=None, intercept=None, check_shape: bool = True) -> tuple[DataFrame, DataFrame]:
     """Play out every bracket; returns (results, unresolved).
 
     ``results`` has one row per slot of each resolved bracket, with
-    ``round_no``.  ``unresolved`` lists each bracket that hit a slot it could
-    not score, with that first slot (round order, then ``matchup_id``).
+    ``round_no``.  ``unresolved`` lists each bracket that was not played:
+    problem ``unscorable`` with its first slot that could not be scored
+    (round order, then ``matchup_id``), or, with ``check_shape``, the
+    bracket's shape problem (``size``, ``ids``, ``sides``) when its slots do
+    not form the structure the resolver assumes.
     """
+    from courtside.plans.crosscheck import bracket_shape_check
     weights = DEFAULT_WEIGHTS if weights is None else weights
     intercept = DEFAULT_INTERCEPT if intercept is None else intercept
+    misshapen = None
+    if check_shape:
+        misshapen = cut_lineage(bracket_shape_check(matchups, entrants).where(~F.col("ok"))
+                                .select(*BRACKET, "problem"))
+        matchups = matchups.join(misshapen, BRACKET, "left_anti")
     slots = cut_lineage(with_round_numbers(matchups))
     values = cut_lineage(side_values(entrants, ratings_a, ratings_b, first_round_names(slots)))
     max_round = slots.agg(F.max("round_no")).first()[0] or 0
@@ -188,11 +197,16 @@ def resolve(matchups: DataFrame, entrants: DataFrame, ratings_a: DataFrame, rati
         unresolved = unresolved.unionByName(f)
     # a bracket can fail in a later round; keep only its first failure
     unresolved = unresolved.groupBy(*BRACKET).agg(F.min(F.struct("round_no", "matchup_id", "round_name")).alias("_b")) \
-        .select(*BRACKET, F.col("_b.round_name").alias("round_name"), F.col("_b.matchup_id").alias("matchup_id"))
+        .select(*BRACKET, F.col("_b.round_name").alias("round_name"), F.col("_b.matchup_id").alias("matchup_id"),
+                F.lit("unscorable").alias("problem"))
     results = done[0]
     for d in done[1:]:
         results = results.unionByName(d)
     results = results.join(unresolved, BRACKET, "left_anti")
+    if misshapen is not None:
+        unresolved = unresolved.unionByName(misshapen.select(
+            *BRACKET, F.lit(None).cast("string").alias("round_name"), F.lit(None).cast("int").alias("matchup_id"),
+            "problem"))
     return results, unresolved
 
 
