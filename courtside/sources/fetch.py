@@ -77,3 +77,22 @@ def fetch_from_archive(manifest: DataFrame, archive: DataFrame) -> DataFrame:
     saved = archive.select(*PAGE_COLUMNS)
     hit = manifest.join(saved.drop("source", "division", "season"), "url", "left")
     return hit.select(*PAGE_COLUMNS)
+
+
+def read_saved_pages(spark, pattern: str, source: str, division_regex: str = r"div=([A-Za-z0-9]+)",
+                     season_regex: str = r"(\d{4})") -> DataFrame:
+    """Saved page files (one file per fetch) as raw page rows.
+
+    Reads with the ``binaryFile`` source, decodes bytes as UTF-8 (invalid
+    bytes replaced, never failing the job) and takes season and division from
+    the file path.  The fetch time is the file's modification time.
+    """
+    raw = spark.read.format("binaryFile").load(pattern)
+    html = F.expr("make_valid_utf8(cast(content AS STRING))")
+    path = F.col("path")
+    return raw.select(
+        F.xxhash64(path, F.col("modificationTime")).alias("page_id"), F.lit(source).alias("source"),
+        F.regexp_extract(path, division_regex, 1).alias("division"),
+        F.regexp_extract(path, season_regex, 1).cast("int").alias("season"),
+        path.alias("url"), F.col("modificationTime").alias("fetched_at"),
+        F.lit(200).alias("http_status"), html.alias("html"))
