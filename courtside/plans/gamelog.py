@@ -168,24 +168,27 @@ def game_log_profile(log: DataFrame) -> DataFrame:
                                                F.count(F.when(F.col("value").isNull(), 1)).alias("nulls"))
     distinct = (long.where(F.col("value").isNotNull()).distinct()
                 .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct")))
-    whole = log.distinct()
-    table = whole.agg(F.count(F.lit(1)).alias("_distinct_rows"))
-    reentered = (whole.groupBy("entry_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
-                 .agg(F.count(F.lit(1)).alias("reentered")))
-    out = per_col.join(distinct, "column_name", "left")
+    # one shuffle on entry_id serves both the whole-row distinct and the
+    # per-entry count (hash partitioning on entry_id satisfies both)
+    per_entry = (log.repartition("entry_id").distinct().groupBy("entry_id").agg(F.count(F.lit(1)).alias("n"))
+                 .agg(F.sum("n").alias("distinct_rows"), F.count(F.when(F.col("n") >= 2, 1)).alias("reentered")))
+    totals = per_entry.select(F.struct("distinct_rows", "reentered")).scalar()
+    out = per_col.join(distinct, "column_name", "left").withColumn("_t", totals)
     return out.select("column_name", "rows", "nulls", F.coalesce("distinct", F.lit(0)).alias("distinct"),
-                      (F.col("rows") - table.select("_distinct_rows").scalar()).alias("repeated_rows"),
-                      F.lit(reentered.select("reentered").scalar()).alias("reentered"))
+                      (F.col("rows") - F.coalesce(F.col("_t.distinct_rows"), F.lit(0))).alias("repeated_rows"),
+                      F.coalesce(F.col("_t.reentered"), F.lit(0)).alias("reentered"))
 
 
 def late_recorded_games(log: DataFrame, lag_days: int = 7) -> DataFrame:
     """Distinct rows recorded more than ``lag_days`` after the game's day began."""
-    rows = log.distinct()
-    first = rows.groupBy("entry_id").agg(F.min("recorded_at").alias("_first"))
+    from pyspark.sql.window import Window
+    # partition once by entry_id: the distinct and the per-entry first recording need no further shuffle
+    rows = log.repartition("entry_id").distinct()
+    rows = rows.withColumn("_first", F.min("recorded_at").over(Window.partitionBy("entry_id")))
     start = F.col("game_date").cast("timestamp")
     lag_s = F.unix_timestamp("recorded_at") - F.unix_timestamp(start)
     late = rows.where(F.col("recorded_at") > start + F.make_interval(days=F.lit(lag_days)))
-    return late.join(first, "entry_id").select(
+    return late.select(
         "entry_id", "recorded_at", "season", "game_date",
         F.floor(lag_s / 86400).cast("int").alias("lag_days"),
         (F.col("recorded_at") > F.col("_first")).alias("corrected"))
