@@ -282,6 +282,12 @@ def train_win_model(spark, d):
     return replace_table(TR.weights_frame(spark, sel), store_root(spark, d), "model_weights")
 
 
+def model_weight_stability(spark, d):
+    """Fitted weights against the chosen C's fold fits, per feature."""
+    rows, sel = _fit(spark, d)
+    return E.model_weight_stability(spark, sel)
+
+
 def cv_grid_scores(spark, d):
     rows, sel = _fit(spark, d)
     rows.unpersist()

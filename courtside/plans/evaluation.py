@@ -145,3 +145,23 @@ def rolling_season_backtest(rows: DataFrame, cs: list[float] | None = None, min_
     for p_ in parts[1:]:
         out = out.unionByName(p_)
     return out
+
+
+def model_weight_stability(spark, sel: Selection) -> DataFrame:
+    """Per feature: the refit weight against the chosen C's three fold fits.
+
+    A weight whose fold fits disagree in sign, or spread widely around the
+    refit, carries little signal; one that is stable across folds does.
+    """
+    import numpy as np
+    folds = np.array([m.weights for m in (sel.fold_models or [])]) if sel.fold_models else np.zeros((0, len(FEATURE_NAMES)))
+    data = []
+    for i, name in enumerate(FEATURE_NAMES):
+        w = float(sel.model.weights[i])
+        col = folds[:, i] if len(folds) else np.array([])
+        agree = bool(np.all(np.sign(col) == np.sign(w))) if len(col) else None
+        data.append((i + 1, name, w, float(col.mean()) if len(col) else None,
+                     float(col.std(ddof=1)) if len(col) > 1 else None,
+                     float(col.min()) if len(col) else None, float(col.max()) if len(col) else None, agree))
+    return spark.createDataFrame(data, "position int, term string, weight double, fold_mean double, "
+                                       "fold_stddev double, fold_min double, fold_max double, sign_agrees boolean")

@@ -139,6 +139,7 @@ class Selection:
     c: float
     model: FittedModel
     grid: list[tuple[float, int, int, float]]  # (c, fold, rows, accuracy)
+    fold_models: list[FittedModel] | None = None  # the chosen C's fold fits
 
 
 def select_and_fit(rows: DataFrame, experiments: list[Experiment], cs: list[float] | None = None,
@@ -185,14 +186,15 @@ def select_and_fit(rows: DataFrame, experiments: list[Experiment], cs: list[floa
     refit_specs = {e: ModelSpec(chosen[e], exp.active) for e, exp in enumerate(experiments)}
     all_ids = [F.when(exp.where, F.lit(e)) for e, exp in enumerate(experiments)]
     # warm start for each refit: the mean of its chosen C's fold models
-    init = {}
+    init, fold_models = {}, {}
     for e in range(len(experiments)):
         ci = cs.index(chosen[e])
-        pts = [np.concatenate([[fitted[m].intercept], fitted[m].weights])
-               for m in (e * 1000 + ci * folds + f for f in range(folds)) if fitted[m].rows > 0]
+        fold_models[e] = [fitted[e * 1000 + ci * folds + f] for f in range(folds)]
+        pts = [np.concatenate([[m.intercept], m.weights]) for m in fold_models[e] if m.rows > 0]
         if pts:
             init[e] = np.mean(pts, axis=0)
-    return {"_specs": refit_specs, "_ids": all_ids, "_chosen": chosen, "_grids": grids, "_init": init}
+    return {"_specs": refit_specs, "_ids": all_ids, "_chosen": chosen, "_grids": grids, "_init": init,
+            "_folds": fold_models}
 
 
 def fit_experiments(rows: DataFrame, experiments: list[Experiment], cs: list[float] | None = None,
@@ -202,7 +204,7 @@ def fit_experiments(rows: DataFrame, experiments: list[Experiment], cs: list[flo
     r = cut_lineage(rows.select(*FEATURE_NAMES, "label",
                                 F.filter(F.array(*sel["_ids"]), lambda x: x.isNotNull()).alias("_train")))
     fitted = fit_many(r, FEATURE_NAMES, "label", "_train", sel["_specs"], init=sel["_init"])
-    return {e: Selection(experiments[e].name, sel["_chosen"][e], fitted[e], sel["_grids"][e])
+    return {e: Selection(experiments[e].name, sel["_chosen"][e], fitted[e], sel["_grids"][e], sel["_folds"][e])
             for e in range(len(experiments))}
 
 

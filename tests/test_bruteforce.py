@@ -143,3 +143,12 @@ def test_duplicate_team_seasons_and_leakage(spark, inputs):
     ok = leak.first_bracket_date.notna()
     starts = pd.to_datetime(leak.first_bracket_date[ok])
     assert (leak.leak[ok] == (leak.fetched_at[ok] >= starts)).all()
+
+
+def test_weight_stability_laws(spark, fitted):
+    _, sel, _ = fitted
+    st = E.model_weight_stability(spark, sel).toPandas()
+    assert list(st.term) == list(TR.FEATURE_NAMES)
+    assert np.allclose(st.weight, sel.model.weights)
+    assert ((st.fold_min <= st.fold_mean + 1e-12) & (st.fold_mean <= st.fold_max + 1e-12)).all()
+    assert len(sel.fold_models) == 3 and all(m.rows > 0 for m in sel.fold_models)
