@@ -96,3 +96,23 @@ def test_records_keep_raw_text(spark):
     assert [r.layout for r in b] == ["to2013", "to2013"] and len(b[0].nodes) == 6
     typed = typed_pages(pages).where(F.col("source") == "B").select(F.col("b_typed")[0]["label"]).first()[0]
     assert typed == "Beta A&M"
+
+
+def test_fetch_on_executors_and_saved_files(spark, tmp_path):
+    from courtside.sources.fetch import fetch_from_archive, fetch_pages, page_manifest, read_saved_pages
+    divisions = spark.createDataFrame([("L1",), ("L2",)], "division string")
+    manifest = page_manifest(divisions, 2019, 2020)
+    assert manifest.count() == 8
+    # a made-up fetcher standing in for HTTP: even seasons answer, odd ones fail
+    got = fetch_pages(manifest, lambda url: (200, "<td>1</td>") if "2020" in url else (503, None)).collect()
+    assert sorted((r.season, r.http_status) for r in got) == [(2019, 503)] * 4 + [(2020, 200)] * 4
+    archive = _pages(spark, [("A", 2019, 200, "<p>x</p>")]).withColumn(
+        "url", F.lit("https://ratings-a.example/index.php?y=2019&div=L1"))
+    hits = fetch_from_archive(manifest, archive).where(F.col("html").isNotNull()).collect()
+    assert [(r.source, r.division, r.season) for r in hits] == [("A", "L1", 2019)]
+    folder = tmp_path / "2019"
+    folder.mkdir()
+    (folder / "div=L7.html").write_bytes("<td>café</td>".encode() + b"\xff")
+    saved = read_saved_pages(spark, str(tmp_path / "*" / "*.html"), "A", season_regex=r"/(\d{4})/").first()
+    assert (saved.division, saved.season, saved.http_status) == ("L7", 2019, 200)
+    assert saved.html.startswith("<td>café</td>")
