@@ -7,7 +7,7 @@ rows.  Rather than one optimiser run (and one Spark job per iteration) per
 fit, every model advances together: each Newton iteration is **one**
 aggregate over the rows, grouped by model id, that returns each model's loss,
 gradient and Hessian sums.  Only those fixed-size sums (2 + 12 + 78 numbers
-per model) reach the driver, which solves a 12 x 12 system per model.
+per model) reach the Spark driver, which solves a 12 x 12 system per model.
 
 Rows carry an array of the model ids they train.  The current weights (one
 short vector per model, bounded by the grid size, not by the data) travel
@@ -111,7 +111,7 @@ def _sums(rows: DataFrame, features: list[str], label: str, models_col: str,
     Each partition reduces its rows to one fixed-size vector per model with
     NumPy (Arrow batches in, a few rows out); ``reduceByKey`` adds the
     partial vectors with map-side combining, so only models x 93 numbers
-    reach the driver whatever the row count.
+    reach the Spark driver whatever the row count.
     """
     k = len(features)
     parts = rows.select(*features, label, models_col).mapInPandas(

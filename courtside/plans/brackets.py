@@ -3,7 +3,7 @@
 A bracket is the set of ``bracket_matchups`` rows of one (division, season).
 Its rounds are ordered by falling slot count; the winner of slot ``m`` enters
 slot ``(m + 1) div 2`` of the next round, as the team side when ``m`` is odd.
-Every bracket is resolved at once: the driver loops over round numbers (at
+Every bracket is resolved at once: the Spark driver loops over round numbers (at
 most log2 of the largest bracket), never over brackets or rows, and each
 round's state is checkpointed to cut the lineage.
 

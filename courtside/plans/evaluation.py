@@ -1,7 +1,7 @@
 """Holdout and backtest evaluation of fitted win models.
 
 All metrics are aggregates over scored rows; only one-row or per-bin results
-reach the driver.  AUC uses MLlib's exact binary metrics (no binning), which
+reach the Spark driver.  AUC uses MLlib's exact binary metrics (no binning), which
 sort the scores across the cluster.
 """
 

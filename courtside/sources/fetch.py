@@ -2,7 +2,7 @@
 
 The manifest lists one URL per publisher, division and season.  Fetching
 runs on executors with ``mapInPandas``, a partition of URLs at a time, so
-many pages download in parallel and the driver never holds page bodies.
+many pages download in parallel and the Spark driver never holds page bodies.
 Two fetchers are provided: :func:`http_fetcher` (live HTTP) and an archive
 lookup, :func:`fetch_from_archive`, which resolves the manifest against
 previously saved fetches with a join.
