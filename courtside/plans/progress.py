@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.plans.brackets import BRACKET, with_round_numbers
 from courtside.session import cut_lineage
@@ -20,6 +21,27 @@ def weekly_division_activity(current: DataFrame) -> DataFrame:
                    F.lit(0).cast("long")).alias("points"))
 
 
+WEEK_KEY = ["division", "week_start"]
+WEEKLY_SCHEMA = T.StructType([T.StructField("division", T.StringType()), T.StructField("week_start", T.DateType()),
+                              T.StructField("rows", T.LongType()), T.StructField("decided", T.LongType()),
+                              T.StructField("scored", T.LongType()), T.StructField("points", T.LongType())])
+WEEK_MEASURES = ["rows", "decided", "scored", "points"]
+
+
+def apply_weekly_delta(previous: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Weekly activity after replacing ``removed`` log rows by ``added`` ones.
+
+    The activity measures are sums, so the new table is the old one plus the
+    aggregate of the added rows minus that of the removed rows: work in
+    proportion to the change, not to the log.  Weeks left with no rows drop out.
+    """
+    plus = weekly_division_activity(added)
+    minus = weekly_division_activity(removed).select(*WEEK_KEY, *[(-F.col(m)).alias(m) for m in WEEK_MEASURES])
+    allw = previous.select(*WEEK_KEY, *WEEK_MEASURES).unionByName(plus).unionByName(minus)
+    out = allw.groupBy(*WEEK_KEY).agg(*[F.sum(m).cast("long").alias(m) for m in WEEK_MEASURES])
+    return out.where(F.col("rows") > 0)
+
+
 def slot_results(current: DataFrame) -> DataFrame:
     """Actual winner per (division, season, round, unordered pair) when all rows agree."""
     rows = current.where(F.col("round_name").isNotNull() & F.col("wins").isNotNull())

@@ -83,7 +83,7 @@ def merge_latest(current: DataFrame, incoming: DataFrame, key: list[str], order:
 
 
 def upsert_latest(incoming: DataFrame, table: str, key: list[str], order: list[str],
-                  version: int | None = None) -> DataFrame:
+                  version: int | None = None, on_change=None) -> DataFrame:
     """Merge ``incoming`` into the maintained ``table``: per key, latest ``order`` wins.
 
     With ``version`` (a stream's batch number), the snapshot below that
@@ -100,6 +100,8 @@ def upsert_latest(incoming: DataFrame, table: str, key: list[str], order: list[s
             return current
         merged = current.join(newer.select(*key), key, "left_anti").unionByName(newer)
         target = version if version is not None else base_v + 1
+        if on_change is not None:
+            on_change(target, newer, current.join(newer.select(*key), key, "left_semi"))
         return write_version(merged, table, target)
     finally:
         newer.unpersist()

@@ -8,8 +8,13 @@ replaying a batch after a restart writes the same snapshot again.  The
 stream's checkpoint folder records which files were processed, so a
 restarted job resumes where it stopped, with no row lost or counted twice.
 
-Derived tables (weekly activity, bracket fill, ...) are recomputed from the
-new snapshot in the same micro-batch and versioned alongside it.
+Derived tables are versioned alongside the snapshot in the same micro-batch:
+``derived`` ones are recomputed from the new snapshot (for example the live
+bracket fill, which reads bracket rows only), ``incremental`` ones are updated
+from the batch's change alone: ``fn(previous, added, removed)`` gets the
+previous derived table, the rows that won and the stored rows they replaced
+(for example weekly activity, see
+:func:`courtside.plans.progress.apply_weekly_delta`).
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.sources.snapshots import current, upsert_latest, write_version
+from courtside.sources.snapshots import current, read_version, upsert_latest, write_version
 from courtside.sources.tables import GAME_LOG
 
 Derived = dict[str, Callable[[DataFrame], DataFrame]]
@@ -26,12 +31,19 @@ Derived = dict[str, Callable[[DataFrame], DataFrame]]
 
 def run_current_log_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, table: str,
                            derived: Derived | None = None, files_per_batch: int = 1,
-                           available_now: bool = True, schema=GAME_LOG):
+                           available_now: bool = True, schema=GAME_LOG, incremental: dict | None = None):
     """Process every arrived file (``available_now``) or keep running; returns the query."""
     derived = derived or {}
+    incremental = incremental or {}
+
+    def on_change(version: int, added: DataFrame, removed: DataFrame) -> None:
+        for name, (fn, out_schema) in incremental.items():
+            _, previous = read_version(spark, f"{table}__{name}", out_schema, below=version)
+            write_version(fn(previous, added, removed), f"{table}__{name}", version)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        snap = upsert_latest(batch, table, ["entry_id"], ["recorded_at"], version=batch_id + 1)
+        snap = upsert_latest(batch, table, ["entry_id"], ["recorded_at"], version=batch_id + 1,
+                             on_change=on_change if incremental else None)
         for name, fn in derived.items():
             write_version(fn(snap), f"{table}__{name}", batch_id + 1)
 
