@@ -186,9 +186,23 @@ def approx_top_names(spark, d):
 
 # ---------------------------------------------------------------- brackets
 
+def _ratings(spark, d):
+    """Both ratings tables, materialised once per job.
+
+    Ratings grow with teams and seasons, not with games.  Written out, their
+    true size is known to the planner, which broadcasts them into joins
+    only when under ``spark.sql.autoBroadcastJoinThreshold`` and sort-merge
+    joins them otherwise.
+    """
+    from courtside.session import cut_lineage
+    pages, aliases = _t(spark, d, "rating_pages", "name_aliases")
+    return cut_lineage(R.ingest_ratings_a(pages, aliases)), cut_lineage(R.ingest_ratings_b(pages, aliases))
+
+
 def _bracket_inputs(spark, d):
-    matchups, entrants, pages, aliases = _t(spark, d, "bracket_matchups", "entrants", "rating_pages", "name_aliases")
-    return matchups, entrants, R.ingest_ratings_a(pages, aliases), R.ingest_ratings_b(pages, aliases)
+    matchups, entrants = _t(spark, d, "bracket_matchups", "entrants")
+    ra, rb = _ratings(spark, d)
+    return matchups, entrants, ra, rb
 
 
 def matchup_features(spark, d):
@@ -230,11 +244,6 @@ from courtside.plans import evaluation as E  # noqa: E402
 from courtside.plans import training as TR  # noqa: E402
 
 
-def _ratings(spark, d):
-    pages, aliases = _t(spark, d, "rating_pages", "name_aliases")
-    return R.ingest_ratings_a(pages, aliases), R.ingest_ratings_b(pages, aliases)
-
-
 def model_games(spark, d) -> DataFrame:
     ra, rb = _ratings(spark, d)
     return TR.build_model_games(_log(spark, d), ra, rb)
