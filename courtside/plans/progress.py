@@ -42,6 +42,16 @@ def apply_weekly_delta(previous: DataFrame, added: DataFrame, removed: DataFrame
     return out.where(F.col("rows") > 0)
 
 
+def apply_bracket_rows_delta(previous: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Current bracket rows after a change: drop replaced entries, keep new bracket rows.
+
+    Bracket games are a small share of the log, so the live bracket fill is
+    recomputed from this table rather than from the whole current log.
+    """
+    kept = previous.join(removed.select("entry_id"), "entry_id", "left_anti")
+    return kept.unionByName(added.where(F.col("round_name").isNotNull()).select(*previous.columns))
+
+
 def slot_results(current: DataFrame) -> DataFrame:
     """Actual winner per (division, season, round, unordered pair) when all rows agree."""
     rows = current.where(F.col("round_name").isNotNull() & F.col("wins").isNotNull())
