@@ -31,8 +31,12 @@ Derived = dict[str, Callable[[DataFrame], DataFrame]]
 
 def run_current_log_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, table: str,
                            derived: Derived | None = None, files_per_batch: int = 1,
-                           available_now: bool = True, schema=GAME_LOG, incremental: dict | None = None):
-    """Process every arrived file (``available_now``) or keep running; returns the query."""
+                           available_now: bool = True, schema=GAME_LOG, incremental: dict | None = None,
+                           after_batch=None):
+    """Process every arrived file (``available_now``) or keep running; returns the query.
+
+    ``after_batch(version)`` runs once the batch's tables are committed.
+    """
     derived = derived or {}
     incremental = incremental or {}
 
@@ -46,6 +50,8 @@ def run_current_log_stream(spark: SparkSession, source_dir: str, checkpoint_dir:
                              on_change=on_change if incremental else None)
         for name, fn in derived.items():
             write_version(fn(snap), f"{table}__{name}", batch_id + 1)
+        if after_batch is not None:
+            after_batch(batch_id + 1)
 
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))

@@ -89,10 +89,16 @@ def merge_pages(pages: DataFrame, aliases: DataFrame, root: str, version: int |
 
 
 def run_pages_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, aliases: DataFrame, root: str,
-                     files_per_batch: int = 1, available_now: bool = True, sources=("A", "B")):
-    """Stream fetched pages from ``source_dir`` into the maintained ratings tables."""
+                     files_per_batch: int = 1, available_now: bool = True, sources=("A", "B"), after_batch=None):
+    """Stream fetched pages from ``source_dir`` into the maintained ratings tables.
+
+    ``after_batch(version)`` runs once a batch's tables are committed, for
+    views that combine them with other maintained tables.
+    """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         merge_pages(batch, aliases, root, version=batch_id + 1, sources=sources)
+        if after_batch is not None:
+            after_batch(batch_id + 1)
 
     stream = spark.readStream.schema(RATING_PAGES).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
@@ -108,3 +114,15 @@ def current_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {"in_use": read_version(spark, t["in_use"], IN_USE)[1],
             "A": read_version(spark, t["A"], RATINGS_A_SCHEMA)[1],
             "B": read_version(spark, t["B"], RATINGS_B_SCHEMA)[1]}
+
+
+def refresh_unmatched_names(spark: SparkSession, bracket_rows: DataFrame, ratings_root: str, out_table: str) -> None:
+    """Write the next version of the unrated-names list from the current tables.
+
+    Reads only current bracket rows and the ratings tables, all small next
+    to the log, so it can run after every batch of either stream.
+    """
+    from courtside.plans.training import audit_unmatched_names
+    t = current_tables(spark, ratings_root)
+    nxt = (committed_versions(spark, out_table) or [0])[-1] + 1
+    write_version(audit_unmatched_names(bracket_rows, t["A"], t["B"]), out_table, nxt)
