@@ -44,10 +44,17 @@ def overwrite_partitions(df: DataFrame, root: str, name: str, partition_by: list
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether table ``name`` holds data (a committed plain write or any partition)."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(table_dir(root, name))
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(table_dir(root, name) + "/_SUCCESS")))
+    if not fs.exists(jpath):
+        return False
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(table_dir(root, name) + "/_SUCCESS")):
+        return True
+    # partitioned writes with dynamic overwrite leave no marker at the root;
+    # a partition folder exists only once its files were committed
+    return any(st.isDirectory() and "=" in st.getPath().getName() for st in fs.listStatus(jpath))
 
 
 def read_table(spark: SparkSession, root: str, name: str, like: DataFrame | None = None) -> DataFrame:
