@@ -11,11 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.plans import bracket_odds as O
 from courtside.plans import brackets as B
+from courtside.plans import crosscheck as X
+from courtside.plans import evaluation as E
 from courtside.plans import gamelog as G
 from courtside.plans import ratings as R
+from courtside.plans import training as TR
 from courtside.session import store_root
-from courtside.sources.store import replace_table
+from courtside.sources.store import replace_table, table_exists
 from courtside.sources.tables import load
 
 
@@ -240,8 +244,6 @@ def describe_bracket_results(spark, d):
 
 # ---------------------------------------------------------------- training table and model
 
-from courtside.plans import evaluation as E  # noqa: E402
-from courtside.plans import training as TR  # noqa: E402
 
 
 def model_games(spark, d) -> DataFrame:
@@ -351,7 +353,6 @@ def predict_target_brackets(spark, d, target: int | None = None):
 
 # ---------------------------------------------------------------- cross checks
 
-from courtside.plans import crosscheck as X  # noqa: E402
 
 
 def rating_leakage_check(spark, d):
@@ -406,7 +407,6 @@ def bracket_backtest(spark, d):
 
 # ---------------------------------------------------------------- bracket odds
 
-from courtside.plans import bracket_odds as O  # noqa: E402
 
 
 def round_reach_probabilities(spark, d):
@@ -503,7 +503,6 @@ def upsert_team_ratings(spark, batches: list[DataFrame], aliases: DataFrame, roo
     return current_tables(spark, root)["A"]
 
 
-from courtside.sources.store import table_exists  # noqa: E402
 
 
 def fetch_rating_pages(spark, d, first: int = 2003):
