@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators.aliases import apply_aliases
-from courtside.operators.pages import (A_STATS, B_LAYOUTS, B_NODE3, B_TEXT_FIELDS, latest_usable,
+from courtside.operators.pages import (A_STATS, B_NODE3, latest_usable,
                                        ratings_a_rows, ratings_b_rows, typed_pages)
 from courtside.functions.text import DECIMAL_PATTERN, INT_PATTERN, strip
 from courtside.session import cut_lineage

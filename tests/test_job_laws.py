@@ -1,7 +1,6 @@
 """Laws the model and maintenance jobs must satisfy, on the smallest sample."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from courtside import jobs
 from courtside.operators.features import FEATURE_NAMES
