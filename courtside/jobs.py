@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.operators import aliases as A
 from courtside.plans import bracket_odds as O
 from courtside.plans import brackets as B
 from courtside.plans import crosscheck as X
@@ -18,9 +19,12 @@ from courtside.plans import evaluation as E
 from courtside.plans import gamelog as G
 from courtside.plans import ratings as R
 from courtside.plans import training as TR
-from courtside.session import store_root
-from courtside.sources.store import replace_table, table_exists
-from courtside.sources.tables import load
+from courtside.session import cut_lineage, store_root
+from courtside.sources.fetch import fetch_from_archive, page_manifest
+from courtside.sources.snapshots import upsert_latest
+from courtside.sources.store import overwrite_partitions, replace_table, table_dir, table_exists
+from courtside.sources.tables import GAME_LOG, conform, load
+from courtside.streaming.pages import current_tables, merge_pages
 
 
 def _t(spark: SparkSession, d: str, *names: str) -> list[DataFrame]:
@@ -82,15 +86,13 @@ def canonicalize_names(spark, d):
 
 
 def alias_conflicts(spark, d):
-    from courtside.operators.aliases import alias_conflicts as run
     (aliases,) = _t(spark, d, "name_aliases")
-    return run(aliases)
+    return A.alias_conflicts(aliases)
 
 
 def alias_chains(spark, d):
-    from courtside.operators.aliases import alias_chains as run
     (aliases,) = _t(spark, d, "name_aliases")
-    return run(aliases)
+    return A.alias_chains(aliases)
 
 
 def infer_numeric_columns(spark, d):
@@ -198,7 +200,6 @@ def _ratings(spark, d):
     only when under ``spark.sql.autoBroadcastJoinThreshold`` and sort-merge
     joins them otherwise.
     """
-    from courtside.session import cut_lineage
     pages, aliases = _t(spark, d, "rating_pages", "name_aliases")
     return cut_lineage(R.ingest_ratings_a(pages, aliases)), cut_lineage(R.ingest_ratings_b(pages, aliases))
 
@@ -426,7 +427,6 @@ def incremental_model_games(spark, d, root: str | None = None):
     commits whole partitions at job end, so a run stopped midway leaves no
     half season, and a rerun rewrites only what is still missing.
     """
-    from courtside.sources.store import overwrite_partitions, table_dir
     root = root or store_root(spark, d)
     name = "model_games_incremental"
     cols = ["season", "game_date", "winner", "rows_in_key", "entry_id", "team", "opponent", "wins"]
@@ -487,8 +487,6 @@ def refresh_all(spark, d):
 
 def upsert_game_log(spark, batches: list[DataFrame], table: str) -> DataFrame:
     """Merge log batches, in order, into the maintained current-log table."""
-    from courtside.sources.snapshots import upsert_latest
-    from courtside.sources.tables import GAME_LOG, conform
     out = None
     for b in batches:
         out = upsert_latest(conform(b, GAME_LOG), table, ["entry_id"], ["recorded_at"])
@@ -497,7 +495,6 @@ def upsert_game_log(spark, batches: list[DataFrame], table: str) -> DataFrame:
 
 def upsert_team_ratings(spark, batches: list[DataFrame], aliases: DataFrame, root: str) -> DataFrame:
     """Merge batches of source A pages into the maintained ratings A table."""
-    from courtside.streaming.pages import current_tables, merge_pages
     for b in batches:
         merge_pages(b, aliases, root, sources=("A",))
     return current_tables(spark, root)["A"]
@@ -512,7 +509,6 @@ def fetch_rating_pages(spark, d, first: int = 2003):
     access, ``courtside.sources.fetch.fetch_pages(manifest, http_fetcher())``
     takes the archive's place.
     """
-    from courtside.sources.fetch import fetch_from_archive, page_manifest
     log = _log(spark, d)
     manifest = page_manifest(log.select("division").distinct(), first, log.select(F.max("season")).scalar())
     pages = fetch_from_archive(manifest, load(spark, d, "rating_pages"))

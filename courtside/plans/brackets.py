@@ -163,7 +163,7 @@ def resolve(matchups: DataFrame, entrants: DataFrame, ratings_a: DataFrame, rati
     bracket's shape problem (``size``, ``ids``, ``sides``) when its slots do
     not form the structure the resolver assumes.
     """
-    from courtside.plans.crosscheck import bracket_shape_check
+    from courtside.plans.crosscheck import bracket_shape_check  # the checks module builds on this one
     weights = DEFAULT_WEIGHTS if weights is None else weights
     intercept = DEFAULT_INTERCEPT if intercept is None else intercept
     misshapen = None

@@ -7,6 +7,7 @@ sort the scores across the cluster.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -153,7 +154,6 @@ def model_weight_stability(spark, sel: Selection) -> DataFrame:
     A weight whose fold fits disagree in sign, or spread widely around the
     refit, carries little signal; one that is stable across folds does.
     """
-    import numpy as np
     folds = np.array([m.weights for m in (sel.fold_models or [])]) if sel.fold_models else np.zeros((0, len(FEATURE_NAMES)))
     data = []
     for i, name in enumerate(FEATURE_NAMES):

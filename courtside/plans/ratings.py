@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from courtside.operators.aliases import apply_aliases
-from courtside.operators.pages import (A_STATS, B_NODE3, latest_usable,
+from courtside.operators.pages import (A_STATS, B_NODE3, b_label, b_predictor_node, latest_usable, parsed_pages,
                                        ratings_a_rows, ratings_b_rows, typed_pages)
-from courtside.functions.text import DECIMAL_PATTERN, INT_PATTERN, strip
+from courtside.functions.text import DECIMAL_PATTERN, INT_PATTERN, strip, tokens
 from courtside.session import cut_lineage
 
 def _typed(pages: DataFrame) -> DataFrame:
@@ -42,7 +43,6 @@ RATINGS_B_COLUMNS = ["page_id", "position", "division", "season", "team", "ratin
 
 def page_text_nodes(pages: DataFrame) -> DataFrame:
     """One row per fetched page and node path: ``cells``/``links`` (A), ``runs`` (B)."""
-    from courtside.operators.pages import parsed_pages
     p = parsed_pages(pages).where(F.col("fetched"))
     paths = F.when(F.col("source") == "A", F.array(
         F.struct(F.lit("cells").alias("path"), F.col("nodes.cells").alias("nodes")),
@@ -147,8 +147,6 @@ def infer_numeric_columns(pages: DataFrame) -> DataFrame:
     One pass: each record field becomes (source, layout, field, value) and a
     single aggregate counts blanks, integers and decimals per field.
     """
-    from courtside.functions.text import tokens
-    from courtside.operators.pages import b_predictor_node
     t = _typed(pages).where(F.col("reason").isNull())
     a_names = ["rank", "wl", *A_STATS]
     a = (t.where(F.col("source") == "A").select(F.explode("a_records").alias("r"))
@@ -163,7 +161,6 @@ def infer_numeric_columns(pages: DataFrame) -> DataFrame:
     b_fields = [("team", F.get(nodes, 0)), ("rating", F.get(t2, 0))]
     b_fields += [(n, F.get(t3, i)) for i, n in enumerate(B_NODE3)]
     b_fields += [("predictor", F.get(tp, 0)), ("predictor_rank", F.get(tp, 1))]
-    from courtside.operators.pages import b_label
     b_fields[0] = ("team", b_label(F.get(nodes, 0), season))
     b = b.select(F.lit("B").alias("source"), "layout", F.inline(F.array(*[
         F.struct(F.lit(n).alias("field"), v.alias("value")) for n, v in b_fields])))
@@ -212,7 +209,6 @@ def page_revisions(pages: DataFrame) -> DataFrame:
     window over them holds one row per fetch, not per team, so it stays small
     however many teams a page lists.
     """
-    from pyspark.sql.window import Window
     t = _typed(pages).where(F.col("source") == "A").where(F.col("reason").isNull())
     fetch = t.select("page_id", "division", "season", "fetched_at")
     w = Window.partitionBy("division", "season").orderBy("fetched_at", "page_id")
