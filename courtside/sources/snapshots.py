@@ -71,15 +71,15 @@ def latest_by_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFram
     return g.select(*key, *[F.col(f"_r.{c}").alias(c) for c in order + rest]).select(*rows.columns)
 
 
-def merge_latest(current: DataFrame, incoming: DataFrame, key: list[str], order: list[str]) -> tuple[DataFrame, int]:
-    """Rows of ``incoming`` strictly newer than the stored row of their key, and their count.
+def merge_latest(current: DataFrame, incoming: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """Rows of ``incoming`` strictly newer than the stored row of their key (latest per key).
 
     An incoming row with an older or equal order never replaces a stored one.
     """
     inc = latest_by_key(incoming.select(*current.columns), key, order)
     cur = current.select(*key, F.struct(*order).alias("_cur"))
     newer = inc.join(cur, key, "left").where(F.col("_cur").isNull() | (F.struct(*order) > F.col("_cur")))
-    return newer.drop("_cur"), 0
+    return newer.drop("_cur")
 
 
 def upsert_latest(incoming: DataFrame, table: str, key: list[str], order: list[str],
@@ -93,7 +93,7 @@ def upsert_latest(incoming: DataFrame, table: str, key: list[str], order: list[s
     """
     spark = incoming.sparkSession
     base_v, current = read_version(spark, table, incoming.schema, below=version)
-    newer, _ = merge_latest(current, incoming, key, order)
+    newer = merge_latest(current, incoming, key, order)
     newer = newer.cache()
     try:
         if version is None and newer.limit(1).count() == 0:
