@@ -337,6 +337,14 @@ def rolling_season_backtest(spark, d):
     return E.rolling_season_backtest(rows)
 
 
+def bracket_pick_diff(spark, d, target: int | None = None):
+    """First-round picks that change between the fixed prior weights and the fitted model."""
+    rows, sel = _fit(spark, d, target)
+    weights, intercept = TR.model_dict(sel)
+    out = B.pick_diff(*_bracket_inputs(spark, d), B.DEFAULT_WEIGHTS, B.DEFAULT_INTERCEPT, weights, intercept)
+    return out.withColumnsRenamed({"p_a": "p_prior", "p_b": "p_model", "pick_a": "pick_prior", "pick_b": "pick_model"})
+
+
 def predict_target_brackets(spark, d, target: int | None = None):
     """Train on seasons before the target, resolve the target season's brackets, store them."""
     t = target_season(spark, d) if target is None else target

@@ -232,3 +232,21 @@ def describe_bracket_results(results: DataFrame) -> DataFrame:
     line = F.concat(F.col("winner"), F.lit(" defeats "), loser, F.lit(" in the "), F.col("round_name"),
                     F.lit(" | "), prob)
     return results.select("division", "season", "round_name", "matchup_id", line.alias("line"))
+
+
+def pick_diff(matchups, entrants, ratings_a, ratings_b, weights_a, intercept_a, weights_b, intercept_b) -> DataFrame:
+    """First-round slots whose pick changes between two weight vectors.
+
+    Both vectors score the same feature rows in one projection; only slots
+    where the picked side differs are kept, with both probabilities.
+    """
+    f = matchup_features(matchups, entrants, ratings_a, ratings_b).where(F.col("complete"))
+    pa = sigmoid(linear_score(weights_a, intercept_a))
+    pb = sigmoid(linear_score(weights_b, intercept_b))
+    s = f.select("division", "season", "round_name", "matchup_id", "team", "opponent",
+                 pa.alias("p_a"), pb.alias("p_b"))
+    def pick(p):
+        return F.when(F.col(p) > 0.5, F.col("team")).otherwise(F.col("opponent"))
+
+    s = s.withColumn("pick_a", pick("p_a")).withColumn("pick_b", pick("p_b"))
+    return s.where(F.col("pick_a") != F.col("pick_b"))

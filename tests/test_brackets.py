@@ -77,3 +77,11 @@ def test_round_reach_laws_and_monte_carlo(spark):
 def test_advance_round_fills_second_round(spark):
     adv = B.advance_round(*_inputs(spark), SEED_ONLY, 0.0).orderBy("matchup_id").collect()
     assert [(r.team, r.opponent, r.location_city) for r in adv] == [("A", "D", "City2"), ("C", "B", "City2")]
+
+
+def test_pick_diff(spark):
+    inputs = _inputs(spark)
+    assert B.pick_diff(*inputs, SEED_ONLY, 0.0, SEED_ONLY, 0.0).count() == 0
+    rows = B.pick_diff(*inputs, SEED_ONLY, 0.0, {"Seed": 0.5}, 0.0).collect()
+    assert len(rows) == 4
+    assert all((r.p_a > 0.5) != (r.p_b > 0.5) and r.pick_a != r.pick_b for r in rows)
