@@ -152,3 +152,32 @@ def test_weight_stability_laws(spark, fitted):
     assert np.allclose(st.weight, sel.model.weights)
     assert ((st.fold_min <= st.fold_mean + 1e-12) & (st.fold_mean <= st.fold_max + 1e-12)).all()
     assert len(sel.fold_models) == 3 and all(m.rows > 0 for m in sel.fold_models)
+
+
+def test_page_revisions_against_pandas(spark, data_dir):
+    from courtside.functions.html_nodes import extract_nodes
+    d = f"{data_dir}/sf0.1"
+    pages = load(spark, d, "rating_pages")
+    usable = {r.page_id for r in R.quarantine_malformed_pages(pages).collect()}
+    p = pages.where("source = 'A'").toPandas()
+    p = p[~p.page_id.isin(usable) & (p.http_status == 200) & p.html.notna()]
+    fields = ["rank", "wl", "adj_em", "adj_o", "adj_d", "adj_t", "luck", "opp_adj_em", "opp_o", "opp_d",
+              "ncsos_adj_em", "conf"]
+    firsts = {}
+    for r in p.itertuples():
+        n = extract_nodes(r.html)
+        recs = {}
+        for i in range(len(n["cells"]) // 11):
+            label = n["links"][2 * i]
+            recs.setdefault(label, n["cells"][11 * i:11 * i + 11] + [n["links"][2 * i + 1]])
+        firsts[r.page_id] = recs
+    want = set()
+    for (div, season), g in p.groupby(["division", "season"]):
+        order = list(g.sort_values(["fetched_at", "page_id"]).page_id)
+        for old, new in zip(order, order[1:]):
+            for label in set(firsts[old]) & set(firsts[new]):
+                for f, a, b in zip(fields, firsts[old][label], firsts[new][label]):
+                    if a != b:
+                        want.add((div, season, old, new, label, f, a, b))
+    got = {tuple(r) for r in R.page_revisions(pages).collect()}
+    assert got == want and len(want) > 0
