@@ -85,3 +85,14 @@ def test_pick_diff(spark):
     rows = B.pick_diff(*inputs, SEED_ONLY, 0.0, {"Seed": 0.5}, 0.0).collect()
     assert len(rows) == 4
     assert all((r.p_a > 0.5) != (r.p_b > 0.5) and r.pick_a != r.pick_b for r in rows)
+
+
+def test_monte_carlo_repeatable_under_repartitioning(spark):
+    inputs = _inputs(spark)
+    a = O.monte_carlo_bracket_odds(*inputs, SEED_ONLY, 0.0, runs=3000, chunk=700, seed=5)
+    m, e, ra, rb = inputs
+    b = O.monte_carlo_bracket_odds(m.repartition(3), e.repartition(5), ra.repartition(2), rb, SEED_ONLY, 0.0,
+                                   runs=3000, chunk=700, seed=5)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    c = O.monte_carlo_bracket_odds(*inputs, SEED_ONLY, 0.0, runs=3000, chunk=700, seed=6)
+    assert a.exceptAll(c).count() > 0
