@@ -204,16 +204,13 @@ def name_variants(log: DataFrame) -> DataFrame:
            .where(F.col("name").isNotNull())
            .groupBy("name").agg(F.count(F.lit(1)).alias("n")))
     normed = occ.withColumn("normal_form", normal_form_udf("name"))
+    # one aggregate: the usual spelling has most occurrences, ties to the smallest spelling
     g = normed.groupBy("normal_form").agg(
         F.array_sort(F.collect_list("name")).alias("spellings"),
         F.sum("n").alias("occurrences"),
-        F.count(F.lit(1)).alias("k"))
-    # usual: most occurrences, ties to the smallest spelling
-    best = normed.groupBy("normal_form").agg(F.max("n").alias("_maxn"))
-    usual = (normed.join(best, "normal_form").where(F.col("n") == F.col("_maxn"))
-             .groupBy("normal_form").agg(F.min("name").alias("usual")))
-    return (g.where(F.col("k") >= 2).join(usual, "normal_form")
-            .select("normal_form", "spellings", "usual", "occurrences"))
+        F.count(F.lit(1)).alias("k"),
+        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("name"))).alias("_u"))
+    return g.where(F.col("k") >= 2).select("normal_form", "spellings", F.col("_u.name").alias("usual"), "occurrences")
 
 
 def _norm_name(c: Column) -> Column:
