@@ -192,6 +192,10 @@ def resolve(matchups: DataFrame, entrants: DataFrame, ratings_a: DataFrame, rati
         if k < max_round:
             nxt = slots.where(F.col("round_no") == k + 1).join(good.select(*BRACKET).distinct(), BRACKET, "left_semi")
             current = advance(good, nxt)
+    if not done:  # no bracket left to play: typed empty results
+        nothing = score(attach_sides(slots.where(F.lit(False)), values), weights, intercept).withColumn("_ok", scorable)
+        done.append(nothing.select(*RESULT_COLUMNS, "round_no"))
+        failed.append(nothing.select(*BRACKET, "round_name", "matchup_id", "round_no"))
     unresolved = failed[0]
     for f in failed[1:]:
         unresolved = unresolved.unionByName(f)

@@ -96,3 +96,11 @@ def test_monte_carlo_repeatable_under_repartitioning(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     c = O.monte_carlo_bracket_odds(*inputs, SEED_ONLY, 0.0, runs=3000, chunk=700, seed=6)
     assert a.exceptAll(c).count() > 0
+
+
+def test_no_playable_bracket_gives_typed_empty_results(spark):
+    m, e, ra, rb = _inputs(spark)
+    bad = m.where("round_name <> 'R3'")  # no final: the shape check fails, nothing is played
+    results, unresolved = B.resolve(bad, e, ra, rb, SEED_ONLY, 0.0)
+    assert results.count() == 0
+    assert [r.problem for r in unresolved.collect()] == ["size"]
