@@ -14,17 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The session's shared folder for intermediate tables.
 
-    Reads ``spark.checkpoint.dir``; when unset (local runs and tests) falls back
-    to a folder beside the warehouse and registers it, so reliable
-    ``DataFrame.checkpoint`` works.
+    ``spark.checkpoint.dir``, or else a folder under ``courtside.store.dir``.
+    With neither set there is no folder that every executor is known to see,
+    and the job stops here rather than write to a local disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        store = spark.conf.get("courtside.store.dir", None)
+        if not store:
+            raise ValueError("set spark.checkpoint.dir (when the session is built) or courtside.store.dir to a folder "
+                             "that the Spark driver and all executors share")
+        root = store.rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
 
 
