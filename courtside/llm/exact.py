@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from courtside.session import fresh_dir
 
-STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lives in RocksDB, whose many small stores shouldn't reserve disk ahead.
+STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 ARRIVAL = "digest string, n_bytes long, entry struct<id: long, file: string, row: long>"
 
 
@@ -42,14 +45,16 @@ def located(docs: DataFrame, id_col: str) -> DataFrame:
 
 def remember(spark: SparkSession, arrivals: str, state: str) -> None:
     """Take in what has newly arrived in the folder ``arrivals``; ``state`` keeps what was seen, over any number of runs."""
-    before = spark.conf.get(STORE)
-    spark.conf.set(STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STORE}
+    for name, value in STORE.items():
+        spark.conf.set(name, value)
     try:
         seen = (spark.readStream.schema(ARRIVAL).parquet(arrivals).groupBy("digest", "n_bytes")
                 .agg(F.max("entry").alias("keeper"), F.count(F.lit(1)).alias("copies")))
         seen.writeStream.format("noop").outputMode("update").option("checkpointLocation", state).trigger(availableNow=True).start().awaitTermination()
     finally:
-        spark.conf.set(STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def remembered(spark: SparkSession, state: str) -> DataFrame:
