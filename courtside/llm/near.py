@@ -4,8 +4,8 @@ A document is the set of its five-word shingles.  Minima of universal hashes of
 the set are cut into bands; documents that agree in a band are candidates.  In
 each bucket of candidates one document is compared with the others on full sets,
 never all with all: the links found join documents into components, and only
-buckets that still hold several components are looked at again, with another
-document to compare with.  When none is left, no link between candidates can
+buckets that still hold several components are looked at again, with further
+documents to compare with.  When none is left, no link between candidates can
 join two components any more.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
@@ -23,7 +23,7 @@ from courtside.llm.words import BASE, Words, mix, slices
 from courtside.session import cut_lineage
 
 SHINGLE = 5
-BANDS, ROWS = 25, 5
+BANDS, ROWS = 38, 7
 SEED = 20_011
 
 
@@ -102,31 +102,37 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     own = cut_lineage(signed.where("doc_id is not null").join(sets, "same", "left").select(
         "doc_id", "n_shingles", F.coalesce("rep", "doc_id").alias("rep"), F.when((F.col("rep") == F.col("doc_id")), F.col("bands")).alias("bands")))
     # buckets of a band with two or more different sets
-    rows = own.where("bands is not null").dropDuplicates(["doc_id"]).select("rep", F.explode("bands").alias("band"))
+    rows = own.where("bands is not null").dropDuplicates(["doc_id"]).select("rep", "n_shingles", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     rows = cut_lineage(rows.join(shared, "band"))
     # who meets many others stands in the middle of its group
     known = cut_lineage(rows.groupBy("rep").agg(F.sum("n").alias("met")))
     contents = cut_lineage(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
                            .join(known.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    rows = rows.join(known, "rep").select("band", "rep", "met")
-    components = None
+    rows = rows.join(known, "rep").select("band", "rep", "met", "n_shingles")
+    components, hubs = None, 1
     while True:
         named = rows.withColumn("component", F.col("rep")) if components is None else (
             rows.join(components.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep")))
-        parts = named.groupBy("band", "component").agg(F.count("*").alias("size"), F.max(F.struct("met", -F.col("rep"))).alias("top"))
-        # the most met document of the bucket's smallest component meets all that are in others
-        hubs = parts.groupBy("band").agg(F.count("*").alias("parts"), F.min_by(F.struct("top", "component"), F.struct("size", -F.col("top.met"), "component")).alias("hub")).where("parts > 1")
-        hubs = hubs.select("band", (-F.col("hub.top")["col2"]).alias("hub"), F.col("hub.component").alias("own"))
-        todo = cut_lineage(named.join(hubs, "band"))
-        pairs = todo.where("component <> own").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
+        parts = named.groupBy("band", "component").agg(F.count("*").alias("size"))
+        several = parts.groupBy("band").agg(F.count("*").alias("parts")).where("parts > 1").select("band")
+        todo = cut_lineage(named.join(several, "band").join(parts, ["band", "component"]))
         if todo.isEmpty():
             break
+        # hubs meet all members of other components: first the middle of the largest, which most others are like, then the smallest
+        order = Window.partitionBy("band").orderBy(F.desc("size") if hubs <= 16 else F.asc("size"), F.desc("met"), "rep")
+        chosen = cut_lineage(todo.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs).select("band", "rep", "component", "n_shingles", "place"))
+        rows = todo.select("band", "rep", "met", "n_shingles", "component").join(chosen.select("band", "rep", "place"), ["band", "rep"], "left")
+        pairs = (rows.join(chosen.select("band", F.col("rep").alias("a"), F.col("component").alias("own"), F.col("n_shingles").alias("n_a"), F.col("place").alias("hub")), "band")
+                 .where("component <> own and (place is null or place > hub)")
+                 # the union has at least the larger set, the intersection at most the smaller
+                 .where(100 * F.least("n_a", "n_shingles") >= percent * F.greatest("n_a", "n_shingles"))
+                 .select(F.least("a", "rep").alias("a"), F.greatest("a", "rep").alias("b")).distinct())
         links = linked(pairs, contents, percent)
         if components is not None:
             links = links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
         components = connected_components(links)
-        rows = todo.where("rep <> hub").select("band", "rep", "met")
+        rows, hubs = rows.where("place is null").select("band", "rep", "met", "n_shingles"), min(hubs * 16, 512)
     found = own.select("doc_id", "n_shingles", "rep")
     if components is not None:
         found = found.join(components.withColumnRenamed("node", "rep"), "rep", "left").withColumn("rep", F.coalesce("component", "rep"))
