@@ -10,8 +10,8 @@ brackets at once.  A slot of round k can be reached by 2**(k-1) entrants from
 each side, so the join that pairs them emits 4**(k-1) rows for that slot; over
 a bracket of n entrants that is n(n-1)/2 pairs in total, each pair of
 entrants once (the games that can happen), bounded by the bracket size and
-not by the data volume.  Brackets larger than ``max_entrants`` are refused
-rather than letting that square grow unchecked.
+not by the data volume.  Brackets that fail the shape check are not played:
+their slots don't lead to one final.
 """
 
 from __future__ import annotations
@@ -23,18 +23,18 @@ from courtside.functions.simulate import simulate_chunk
 from courtside.operators.features import FEATURES
 from courtside.plans.brackets import (BRACKET, DEFAULT_INTERCEPT, DEFAULT_WEIGHTS, first_round_names, side_values,
                                       with_round_numbers)
+from courtside.plans.crosscheck import bracket_shape_check
 from courtside.session import cut_lineage
 
-MAX_ENTRANTS = 1024
 
-
-def entrant_scores(matchups, entrants, ratings_a, ratings_b, weights, intercept, max_entrants=MAX_ENTRANTS):
+def entrant_scores(matchups, entrants, ratings_a, ratings_b, weights, intercept):
     """First-round slots of kept brackets with each side's score ``s = w . x``.
 
-    A bracket is kept when every first-round side matches exactly one row in
-    each input.
+    A bracket is kept when it passes the shape check and every first-round side
+    matches exactly one row in each input.
     """
-    slots = cut_lineage(with_round_numbers(matchups))
+    sound = bracket_shape_check(matchups, entrants).where("ok").select(*BRACKET)
+    slots = cut_lineage(with_round_numbers(matchups.join(sound, BRACKET, "left_semi")))
     values = side_values(entrants, ratings_a, ratings_b, first_round_names(slots))
     s = F.lit(0.0)
     for name, v, _ in FEATURES:
@@ -45,8 +45,7 @@ def entrant_scores(matchups, entrants, ratings_a, ratings_b, weights, intercept,
     o = values.select(*BRACKET, F.col("name").alias("opponent"), F.col("complete").alias("_co"), F.col("s").alias("s_opp"))
     j = r1.join(t, [*BRACKET, "team"], "left").join(o, [*BRACKET, "opponent"], "left")
     ok = F.coalesce("_ct", F.lit(False)) & F.coalesce("_co", F.lit(False))
-    per = j.groupBy(*BRACKET).agg(F.bool_and(ok).alias("_ok"), F.count(F.lit(1)).alias("_n"))
-    kept = per.where(F.col("_ok") & (F.col("_n") * 2 <= max_entrants)).select(*BRACKET)
+    kept = j.groupBy(*BRACKET).agg(F.bool_and(ok).alias("_ok")).where("_ok").select(*BRACKET)
     first = j.join(kept, BRACKET, "left_semi").select(*BRACKET, "matchup_id", "team", "opponent", "s_team", "s_opp")
     return slots, cut_lineage(first)
 
