@@ -10,6 +10,7 @@ give them.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,20 +70,20 @@ def labelled_features(labelled: DataFrame, groups: tuple[tuple[str, ...], ...])
     return labelled.mapInArrow(extract, "doc long, toxic int, swapped boolean, hashes array<long>")
 
 
-def fit(x: np.ndarray, y: np.ndarray, differences: np.ndarray, fairness: float, ridge: float = 0.2, steps: int = 60) -> np.ndarray:
-    """Weights (the last is the intercept) of a logistic model by Newton's method.
+def fit(x: np.ndarray, y: np.ndarray, times: np.ndarray, differences: np.ndarray, fairness: float, ridge: float = 0.2, steps: int = 60) -> np.ndarray:
+    """Weights (the last is the intercept) of a logistic model by Newton's method; row i of ``x`` stands for ``times[i]`` rows.
 
     Minimises the mean log loss, plus half of ``ridge`` times the squared weights over the
     number of rows, plus ``fairness`` times the mean squared score difference.
     """
     x = np.column_stack([x, np.ones(len(x))]).astype(float)
     differences = np.column_stack([differences, np.zeros(len(differences))]).astype(float)
-    fixed = np.eye(x.shape[1]) * ridge / len(x) + 2 * fairness * differences.T @ differences / max(len(differences), 1)
+    fixed = np.eye(x.shape[1]) * ridge / times.sum() + 2 * fairness * differences.T @ differences / max(len(differences), 1)
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        gradient = x.T @ (p - y) / len(x) + fixed @ w
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x / len(x) + fixed, gradient)
+        gradient = x.T @ (times * (p - y)) / times.sum() + fixed @ w
+        step = np.linalg.solve((x * (times * p * (1 - p))[:, None]).T @ x / times.sum() + fixed, gradient)
         w -= step * min(1, 5 / max(np.abs(step).max(), 1e-9))
         if np.abs(step).max() < 1e-6:
             break
@@ -115,11 +116,18 @@ def train(docs: DataFrame, labels: DataFrame, groups: tuple[tuple[str, ...], ...
     known = F.array(*map(F.lit, vocabulary.tolist())) if len(vocabulary) else F.array().cast("array<long>")
     held = rows.select("doc", "toxic", "swapped", F.array_intersect("hashes", known).alias("hashes")).orderBy("doc", "swapped").toPandas()
     rows.unpersist()
-    x = np.zeros((len(held), len(vocabulary)), np.float32)
-    for i, h in enumerate(held["hashes"]):
-        x[i, np.searchsorted(vocabulary, h)] = 1
-    copies = np.flatnonzero(held["swapped"].to_numpy())
-    return vocabulary, fit(np.delete(x, copies, 0), np.delete(held["toxic"].to_numpy(), copies), x[copies] - x[copies - 1], fairness)
+    # texts with the same features and label are one row, so the matrix stays small
+    places = [np.searchsorted(vocabulary, np.sort(h)) for h in held["hashes"]]
+    copies = held["swapped"].to_numpy(bool)
+    rows_of = Counter((t, tuple(h)) for t, h, copy in zip(held["toxic"], places, copies, strict=True) if not copy)
+    x = np.zeros((len(rows_of), len(vocabulary)))
+    for i, (_, h) in enumerate(rows_of):
+        x[i, list(h)] = 1
+    differences = np.zeros((copies.sum(), len(vocabulary)))
+    for i, at in enumerate(np.flatnonzero(copies)):
+        differences[i, places[at]] += 1
+        differences[i, places[at - 1]] -= 1
+    return vocabulary, fit(x, np.array([t for t, _ in rows_of]), np.array([*rows_of.values()], float), differences, fairness)
 
 
 def with_toxicity(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], name: str = "score", text_col: str = "text") -> DataFrame:
