@@ -3,10 +3,10 @@
 A document is the set of its five-word shingles.  Minima of universal hashes of
 the set are cut into bands; documents that agree in a band are candidates.  In
 each bucket of candidates one document is compared with the others on full sets,
-never all with all: the links found join documents into components, and only
-buckets that still hold several components are looked at again, with further
-documents to compare with.  When none is left, no link between candidates can
-join two components any more.
+never all with all: the links found join documents into components.  Where
+buckets still hold several components, a link between two of them must show in
+the rarest shingles of the smaller one's document, so only documents that hold
+one of these are compared.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
@@ -89,6 +89,51 @@ def linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     return pairs.join(b, "b").join(a, "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def sizes_allow(a: str, b: str, percent: int) -> Column:
+    """The union has at least the larger set, the intersection at most the smaller."""
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
+def unresolved(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """(rep, n_shingles, component) of the documents in buckets (band, rep, ...) that hold several components."""
+    named = rows.join(components.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    several = named.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("band")
+    return cut_lineage(named.join(several, "band").select("rep", "n_shingles", "component").distinct())
+
+
+def pairs_by_rare_shingles(rows: DataFrame, components: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of the documents in ``rows``, every link between two components among them.
+
+    A set of n shingles that is linked with one of m shares percent / (100 +
+    percent) of n + m with it.  It so shares one of any n + 1 less that many of
+    its own shingles, and those are taken that the fewest documents of larger
+    components hold.  The member of the smaller component does the search.
+    """
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in slices(batch.column(1)):
+                sets = list(shingle_sets(texts))
+                ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))],
+                                                 ["rep", "shingles"])
+
+    sizes = components.groupBy("component").agg(F.count("*").alias("members"))
+    members = (rows.join(sizes, "component", "left")
+               .select("rep", F.col("n_shingles").alias("n"), F.struct(F.coalesce("members", F.lit(0)).alias("members"), "component").alias("part")))
+    sets = contents.join(members.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(shingles, "rep long, shingles array<long>")
+    held = cut_lineage(sets.join(members, "rep").select("rep", "n", "part", F.explode("shingles").alias("shingle")))
+    # a shingle that no larger component holds finds nothing, which makes it the best to search by
+    spread = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.max("part").alias("largest"))
+    rarest = Window.partitionBy("rep").orderBy("cost", "shingle")
+    search = (held.join(spread, "shingle").withColumn("cost", F.when(F.col("largest") > F.col("part"), F.col("holders")).otherwise(0))
+              .withColumn("left", F.col("n") + 1 - F.row_number().over(rarest)).where("cost > 0").where(100 * F.col("left") >= percent * F.col("n"))
+              .select("shingle", F.col("rep").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a"), "left"))
+    return (search.join(held, "shingle").where("part > part_a").where(sizes_allow("n_a", "n", percent))
+            .where((100 + percent) * F.col("left") >= percent * (F.col("n_a") + F.col("n")))
+            .select(F.least("a", "rep").alias("a"), F.greatest("a", "rep").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, component_id (smallest id reachable by links) and kept.
 
@@ -110,32 +155,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     contents = cut_lineage(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
                            .join(known.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     rows = rows.join(known, "rep").select("band", "rep", "met", "n_shingles")
-    components, hubs = None, 1
-    while True:
-        named = rows.withColumn("component", F.col("rep")) if components is None else (
-            rows.join(components.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep")))
-        parts = named.groupBy("band", "component").agg(F.count("*").alias("size"))
-        several = parts.groupBy("band").agg(F.count("*").alias("parts")).where("parts > 1").select("band")
-        todo = cut_lineage(named.join(several, "band").join(parts, ["band", "component"]))
-        if todo.isEmpty():
-            break
-        # hubs meet all members of other components: first the middle of the largest, which most others are like, then the smallest
-        order = Window.partitionBy("band").orderBy(F.desc("size") if hubs <= 16 else F.asc("size"), F.desc("met"), "rep")
-        chosen = cut_lineage(todo.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs).select("band", "rep", "component", "n_shingles", "place"))
-        rows = todo.select("band", "rep", "met", "n_shingles", "component").join(chosen.select("band", "rep", "place"), ["band", "rep"], "left")
-        pairs = (rows.join(chosen.select("band", F.col("rep").alias("a"), F.col("component").alias("own"), F.col("n_shingles").alias("n_a"), F.col("place").alias("hub")), "band")
-                 .where("component <> own and (place is null or place > hub)")
-                 # the union has at least the larger set, the intersection at most the smaller
-                 .where(100 * F.least("n_a", "n_shingles") >= percent * F.greatest("n_a", "n_shingles"))
-                 .select(F.least("a", "rep").alias("a"), F.greatest("a", "rep").alias("b")).distinct())
-        links = linked(pairs, contents, percent)
-        if components is not None:
-            links = links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        components = connected_components(links)
-        rows, hubs = rows.where("place is null").select("band", "rep", "met", "n_shingles"), min(hubs * 16, 512)
-    found = own.select("doc_id", "n_shingles", "rep")
-    if components is not None:
-        found = found.join(components.withColumnRenamed("node", "rep"), "rep", "left").withColumn("rep", F.coalesce("component", "rep"))
+    # the middle of each bucket meets all its others
+    order = Window.partitionBy("band").orderBy(F.desc("met"), "rep")
+    middle = rows.withColumn("place", F.row_number().over(order)).where("place = 1").select("band", F.col("rep").alias("a"), F.col("n_shingles").alias("n_a"))
+    pairs = (rows.join(middle, "band").where("rep <> a").where(sizes_allow("n_a", "n_shingles", percent))
+             .select(F.least("a", "rep").alias("a"), F.greatest("a", "rep").alias("b")).distinct())
+    components = connected_components(linked(pairs, contents, percent))
+    links = linked(pairs_by_rare_shingles(unresolved(rows, components), components, contents, percent), contents, percent)
+    components = connected_components(links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    found = own.join(components.withColumnRenamed("node", "rep"), "rep", "left").withColumn("rep", F.coalesce("component", "rep"))
     found = found.select("doc_id", "n_shingles", F.col("rep").alias("component_id"), (F.col("doc_id") == F.col("rep")).alias("kept"))
     return found.unionByName(signed.where("doc_id is null").select("doc_id", "n_shingles", F.lit(None).cast("long").alias("component_id"), F.lit(True).alias("kept")))
 

@@ -49,6 +49,31 @@ def test_near_groups(docs):
     assert got == {1: (1, True), 2: (1, False), 3: (1, False), 4: (4, True), 5: (5, True), 6: (6, True), 7: (7, True), 8: (8, True), 9: (6, False)}
 
 
+def test_near_groups_of_a_much_edited_text_against_all_pairs(spark):
+    """Made-up copies of one text with one to five words changed, many just below the threshold."""
+    r, words = random.Random(4), prose(11, 140).split()
+    texts = {}
+    for i in range(150):
+        copy = list(texts[r.randrange(i)].split() if i and r.random() < 0.3 else words)
+        for _ in range(r.randint(1, 5)):
+            copy[r.randrange(len(copy))] = r.choice(WORDS)
+        texts[i] = " ".join(copy)
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(136)} for i, t in texts.items()}
+    component = {i: i for i in texts}
+    for a in texts:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                old, new = sorted((component[a], component[b]), reverse=True)
+                component = {i: new if c == old else c for i, c in component.items()}
+    got = near.near_duplicates(spark.createDataFrame([*texts.items()], "doc_id long, text string"))
+    assert len(set(component.values())) > 20
+    assert {x.doc_id: x.component_id for x in got.collect()} == component
+
+
+def test_near_groups_of_no_rows(docs):
+    assert near.near_duplicates(docs.where("false")).count() == 0
+
+
 def test_suffix_order():
     r = random.Random(5)
     for _ in range(100):
