@@ -50,29 +50,31 @@ IMPLIED_CLOSE = {
     "option": ({"option"}, {"select"}),
     "p": ({"p"}, {"div", "body", "td", "th", "li", "pre"}),
 }
-RAW_TEXT = frozenset({"script", "style"})
+#: Elements whose text, nested or not, is never a node.
+NO_NODES = frozenset({"script", "style", "th"})
 
 # Ship this module's code with the UDF, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BARE_NBSP = re.compile(r"&nbsp(?![;A-Za-z0-9])")
+_BARE_NBSP = re.compile(r"&nbsp(?!;)")
 
 
 class _Element:
-    __slots__ = ("tag", "is_page_div", "in_page", "pre2", "child_counts")
+    __slots__ = ("tag", "is_page_div", "in_page", "pre2", "hidden", "child_counts")
 
-    def __init__(self, tag: str, is_page_div: bool, in_page: bool, pre2: bool):
+    def __init__(self, tag: str, is_page_div: bool, in_page: bool, pre2: bool, hidden: bool):
         self.tag = tag
         self.is_page_div = is_page_div
         self.in_page = in_page
         self.pre2 = pre2
+        self.hidden = hidden
         self.child_counts: dict[str, int] = {}
 
 
 class _NodeCollector(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[_Element] = [_Element("#root", False, False, False)]
+        self.stack: list[_Element] = [_Element("#root", False, False, False, False)]
         self.buf: list[str] = []
         self.out: dict[str, list[str]] = {"cells": [], "links": [], "pre2": [], "fonts": []}
 
@@ -88,7 +90,7 @@ class _NodeCollector(HTMLParser):
         if text == "":
             return
         top = self.stack[-1]
-        if top.tag in RAW_TEXT:
+        if top.hidden:
             return
         parent = self.stack[-2] if len(self.stack) > 1 else None
         if top.tag == "td" and text != " ":
@@ -123,7 +125,7 @@ class _NodeCollector(HTMLParser):
         pre2 = parent.pre2 or (tag == "pre" and parent.is_page_div and n == 2)
         if tag in VOID:
             return
-        self.stack.append(_Element(tag, is_div, in_page, pre2))
+        self.stack.append(_Element(tag, is_div, in_page, pre2, parent.hidden or tag in NO_NODES))
 
     def handle_startendtag(self, tag, attrs) -> None:
         self._flush()

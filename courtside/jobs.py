@@ -338,10 +338,12 @@ def rolling_season_backtest(spark, d):
 
 
 def bracket_pick_diff(spark, d, target: int | None = None):
-    """First-round picks that change between the fixed prior weights and the fitted model."""
-    rows, sel = _fit(spark, d, target)
+    """First-round picks of the target season that change between the fixed prior weights and a model fitted on the seasons before."""
+    t = target_season(spark, d) if target is None else target
+    rows, sel = _fit(spark, d, t)
     weights, intercept = TR.model_dict(sel)
-    out = B.pick_diff(*_bracket_inputs(spark, d), B.DEFAULT_WEIGHTS, B.DEFAULT_INTERCEPT, weights, intercept)
+    matchups, *others = _bracket_inputs(spark, d)
+    out = B.pick_diff(matchups.where(F.col("season") == t), *others, B.DEFAULT_WEIGHTS, B.DEFAULT_INTERCEPT, weights, intercept)
     return out.withColumnsRenamed({"p_a": "p_prior", "p_b": "p_model", "pick_a": "pick_prior", "pick_b": "pick_model"})
 
 
@@ -447,18 +449,15 @@ def incremental_model_games(spark, d, root: str | None = None):
         todo = [r[0] for r in present.collect()]
     if todo:
         ra, rb = _ratings(spark, d)
-        new = TR.build_model_games(log.where(F.col("season").isin(todo)), ra, rb)
+        # seasons are chosen after each entry's latest recording, which may have moved it to another season
+        new = TR.build_model_games(log, ra, rb).where(F.col("season").isin(todo))
         # keep one row per contest key, as the training table has it
-        new = new.dropDuplicates(["season", "game_date", "winner"]).select(*cols)
+        new = new.dropDuplicates(["season", "game_date", "winner"])
         overwrite_partitions(new, root, name, ["season"])
     stored = spark.read.parquet(table_dir(root, name))
     return stored.select(*[stored[c] for c in cols])
 
 
-REFRESH_ORDER = ["ingest_ratings_a", "ingest_ratings_b", "quarantine_malformed_pages", "build_model_games",
-                 "audit_unmatched_names", "audit_summary", "train_win_model"]
-
-
 def refresh_all(spark, d):
     """Rebuild every stored table from scratch: ratings, then games, then the model.
 

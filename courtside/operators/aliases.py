@@ -42,16 +42,16 @@ def apply_aliases(df: DataFrame, label_col: str, aliases: DataFrame, source_col:
 
 
 def alias_chains(aliases: DataFrame) -> DataFrame:
-    """Alias rows whose target is itself an alias of the same source.
+    """Alias rows whose target is itself the alias of another row of the same source.
 
     ``next`` lists the second alias's targets; ``cycle`` is true when following
-    aliases from the row leads back to its own alias.  Cycle detection follows
+    aliases from the row's own target leads back to its alias.  Cycle detection follows
     the alias graph by repeated joins of reachable pairs (path doubling), which
     needs about log2(longest chain) rounds, each a join of the reachable set.
     """
     rows = aliases.select("source", "alias", "canonical").distinct()
     targets = alias_targets(rows).select("source", F.col("alias").alias("canonical"), F.col("targets").alias("next"))
-    chained = rows.join(targets, ["source", "canonical"], "inner")
+    chained = rows.join(targets, ["source", "canonical"]).where((F.col("alias") != F.col("canonical")) | (F.size("next") > 1))
 
     edges = rows.select("source", F.col("alias").alias("src"), F.col("canonical").alias("dst"))
     # only aliases that lead somewhere matter for cycles
@@ -67,10 +67,9 @@ def alias_chains(aliases: DataFrame) -> DataFrame:
             reach = grown
             break
         reach = grown
-    cycles = reach.where(F.col("src") == F.col("dst")).select("source", F.col("src").alias("alias")).distinct() \
-        .withColumn("cycle", F.lit(True))
-    return (chained.join(cycles, ["source", "alias"], "left")
-            .select("source", "alias", "canonical", "next", F.coalesce("cycle", F.lit(False)).alias("cycle")))
+    back = reach.select("source", F.col("src").alias("canonical"), F.col("dst").alias("alias"), F.lit(True).alias("returns"))
+    return (chained.join(back, ["source", "alias", "canonical"], "left")
+            .select("source", "alias", "canonical", "next", F.coalesce("returns", F.lit(False)).alias("cycle")))
 
 
 FORMAT_CHARS = r"[\p{Cf}]"

@@ -78,8 +78,8 @@ def record_reconciliation(ratings_a: DataFrame, log: DataFrame) -> DataFrame:
 def entrant_consistency(entrants: DataFrame, matchups: DataFrame, log: DataFrame) -> DataFrame:
     """Disagreements between brackets, entrants and logged bracket games."""
     slots = with_round_numbers(matchups).where(F.col("round_no") == 1)
-    sides = slots.select(*BRACKET, F.explode(F.array("team", "opponent")).alias("team")).where(F.col("team").isNotNull())
-    in_slots = sides.groupBy(*BRACKET, "team").agg(F.count(F.lit(1)).alias("n"))
+    sides = slots.select(*BRACKET, "matchup_id", F.explode(F.array("team", "opponent")).alias("team")).where(F.col("team").isNotNull())
+    in_slots = sides.groupBy(*BRACKET, "team").agg(F.count_distinct("matchup_id").alias("n"))
     ent = entrants.select(*BRACKET, "team", "seed", "rpi").distinct()
     not_entrant = in_slots.join(ent, [*BRACKET, "team"], "left_anti").select(*BRACKET, "team", F.lit("not_entrant").alias("issue"), F.lit(1).cast("long").alias("rows"))
     with_n = ent.join(in_slots, [*BRACKET, "team"], "left")

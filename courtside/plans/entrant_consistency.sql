@@ -2,9 +2,9 @@
 WITH cur AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY entry_id ORDER BY recorded_at DESC) AS rn FROM game_log) WHERE rn = 1),
 rs AS (SELECT division, season, round_name, count(*) AS n FROM bracket_matchups GROUP BY ALL),
 r1 AS (SELECT division, season, round_name FROM (SELECT *, row_number() OVER (PARTITION BY division, season ORDER BY n DESC, round_name) AS k FROM rs) WHERE k = 1),
-sides AS (SELECT b.division, b.season, s.team FROM bracket_matchups b JOIN r1 USING (division, season, round_name),
+sides AS (SELECT b.division, b.season, b.matchup_id, s.team FROM bracket_matchups b JOIN r1 USING (division, season, round_name),
           LATERAL (SELECT unnest([b.team, b.opponent]) AS team) s WHERE s.team IS NOT NULL),
-cnt AS (SELECT division, season, team, count(*) AS n FROM sides GROUP BY ALL),
+cnt AS (SELECT division, season, team, count(DISTINCT matchup_id) AS n FROM sides GROUP BY ALL),
 ent AS (SELECT DISTINCT division, season, team, seed, rpi FROM entrants),
 games AS (SELECT division, season, team, seed AS g_seed, rpi AS g_rpi FROM cur WHERE round_name IS NOT NULL)
 SELECT c.division, c.season, c.team, 'not_entrant' AS issue, 1 AS rows FROM cnt c ANTI JOIN ent e USING (division, season, team)

@@ -186,11 +186,10 @@ def late_recorded_games(log: DataFrame, lag_days: int = 7) -> DataFrame:
     rows = log.repartition("entry_id").distinct()
     rows = rows.withColumn("_first", F.min("recorded_at").over(Window.partitionBy("entry_id")))
     start = F.col("game_date").cast("timestamp")
-    lag_s = F.unix_timestamp("recorded_at") - F.unix_timestamp(start)
     late = rows.where(F.col("recorded_at") > start + F.make_interval(days=F.lit(lag_days)))
     return late.select(
         "entry_id", "recorded_at", "season", "game_date",
-        F.floor(lag_s / 86400).cast("int").alias("lag_days"),
+        F.date_diff("recorded_at", "game_date").alias("lag_days"),
         (F.col("recorded_at") > F.col("_first")).alias("corrected"))
 
 
@@ -214,7 +213,8 @@ def name_variants(log: DataFrame) -> DataFrame:
 
 
 def _norm_name(c: Column) -> Column:
-    return F.lower(F.regexp_replace(strip(c), r"(?U)\s+", " "))
+    # upper case spells out letters such as the sharp s, which lower case leaves apart from "ss"
+    return F.upper(F.regexp_replace(strip(c), r"(?U)\s+", " "))
 
 
 def mirror_mismatches(log: DataFrame) -> DataFrame:

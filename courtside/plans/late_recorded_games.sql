@@ -2,7 +2,7 @@
 WITH d AS (SELECT DISTINCT * FROM game_log),
 f AS (SELECT entry_id, min(recorded_at) AS first_at FROM d GROUP BY entry_id)
 SELECT d.entry_id, d.recorded_at, d.season, d.game_date,
-       CAST(floor(epoch(d.recorded_at - CAST(d.game_date AS TIMESTAMP)) / 86400) AS INTEGER) AS lag_days,
+       CAST(date_diff('day', d.game_date, CAST(d.recorded_at AS DATE)) AS INTEGER) AS lag_days,
        d.recorded_at > f.first_at AS corrected
 FROM d JOIN f USING (entry_id)
 WHERE d.recorded_at > CAST(d.game_date AS TIMESTAMP) + INTERVAL 7 DAY

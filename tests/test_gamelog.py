@@ -55,3 +55,23 @@ def test_margin_percentiles_rank_bounds(spark, data_dir):
     for r in got.itertuples():
         m = cur[cur.g == r.group_name].m
         assert (m < r.value).sum() <= (r.q + 0.01) * r.n and (m <= r.value).sum() >= (r.q - 0.01) * r.n
+
+
+def test_days_late_are_calendar_days_where_clocks_change(spark):
+    # made-up row, recorded eight days after the game in a zone that skipped an hour in between
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        log = spark.sql("select 1L entry_id, 2024 season, date'2024-03-05' game_date, timestamp'2024-03-13 00:00:00' recorded_at")
+        assert [r.lag_days for r in G.late_recorded_games(log).collect()] == [8]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_mirrored_names_match_after_case_folding(spark):
+    # made-up game whose sides spell one name in different cases
+    log = spark.sql("""select * from values
+        (1L, 2024, date'2024-01-05', 'Straße', 'Alpha', 1, 70, 60, 'home', timestamp'2024-01-06 00:00:00'),
+        (2L, 2024, date'2024-01-05', 'ALPHA', 'STRASSE', 0, 60, 70, 'away', timestamp'2024-01-06 00:00:00')
+        as t(entry_id, season, game_date, team, opponent, wins, team_score, opponent_score, site, recorded_at)""")
+    assert G.mirror_mismatches(log).count() == 0

@@ -36,3 +36,9 @@ def test_only_second_pre_child_of_the_page_div():
 def test_fonts_outside_page_div_ignored_and_missing_page():
     assert extract_nodes("<font>x</font><div class='ratings-page'><font>y</font></div>")["fonts"] == ["y"]
     assert extract_nodes(None) is None
+
+
+def test_bare_nbsp_before_a_digit_and_header_cells_in_text_pages():
+    html = ('<div class="ratings-page"><pre>a</pre><pre>&nbsp7 Beta =<table><tr><th>Rk <font>no</font></th><td>x</td></tr></table></pre></div>')
+    n = extract_nodes(html)
+    assert n["pre2"] == ["&nbsp7 Beta =", "x"] and n["fonts"] == []

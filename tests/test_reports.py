@@ -43,3 +43,10 @@ def test_alias_audits(spark):
     chains = {r.alias: (r.next, r.cycle) for r in alias_chains(_aliases(spark)).collect()}
     assert chains["a"] == (["c"], False)
     assert chains["p"] == (["p"], True) and chains["q"] == (["q"], True)
+
+
+def test_only_the_rows_of_a_circle_are_cycles(spark):
+    # made-up aliases: x and y name each other, x also leads out; q names only itself
+    rows = [("A", "x", "y"), ("A", "y", "x"), ("A", "x", "z"), ("A", "z", "w"), ("A", "q", "q")]
+    got = {(r.alias, r.canonical): r.cycle for r in alias_chains(spark.createDataFrame(rows, NAME_ALIASES)).collect()}
+    assert got == {("x", "y"): True, ("y", "x"): True, ("x", "z"): False}
