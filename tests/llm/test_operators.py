@@ -162,6 +162,22 @@ def test_licence_notices(spark):
     assert got == {1: ["Apache-2.0"], 2: [], 3: []}
 
 
+def test_licences_by_full_text_header_and_wording():
+    """Made-up documents that hold a licence's text, its file header or a notice in other words."""
+    known = licences.Templates(licences.templates(), 0.8)
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by "
+              "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    full = {name: text for name, text in licences.templates() if len(text) > 500}
+    cases = [(f"{prose(6, 50)}\n{text}\n{prose(7, 50)}", name) for name, text in full.items()] + [
+        (header.format("", 2), "GPL-2.0"), (header.format("", 3), "GPL-3.0"), (header.format("Lesser ", "2.1"), "LGPL-2.1"), (header.format("", 7), None),
+        ("Licensed under the MIT License.", "MIT"), ("This project is licensed under the MIT License.", "MIT"), ("This work is licensed under CC BY 4.0.", "CC-BY-4.0"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"), ("Released under the GPLv3.", "GPL-3.0"),
+        ("Licensed under the Apache License, v. 2.0", "Apache-2.0"), ("Licensed under the Apache License, Version 1.1", None), ("# SPDX-License-Identifier: MPL-2.0", "MPL-2.0")]
+    found = known.find(pa.array([text for text, _ in cases], pa.large_string()))
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0"} <= set(full)
+    assert [list(f) for f in found] == [[name] if name else [] for _, name in cases]
+
+
 def test_toxicity_does_not_rest_on_groups(spark):
     """Made-up sentences whose labels unfairly go with one group's name."""
     rows = [(i, f"{prose(i, 6)} {'women' if i % 4 == 0 else 'men'} {'idiot' if i % 4 == 0 and i % 8 else ''}", int(i % 4 == 0)) for i in range(400)]
