@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from courtside.llm import exact, fingerprints, licences, mixing, near, packing, quality, repeats, shards, tokens, toxicity
 from courtside.llm.components import connected_components
 
@@ -70,6 +71,14 @@ def test_near_groups_of_a_much_edited_text_against_all_pairs(spark):
     assert {x.doc_id: x.component_id for x in got.collect()} == component
 
 
+def test_pipeline_drops_copies_from_four_fifths_on(spark):
+    """Made-up texts of 50 shingles; one other word leaves 45 of 55 in common, two leave 40 of 60."""
+    words = [f"v{i}" for i in range(54)]
+    texts = [words, [*words[:20], "other", *words[21:]], [*words[:10], "one", *words[11:40], "two", *words[41:]]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.dissimilar_documents(spark, docs, "").collect()} == {0, 2}
+
+
 def test_near_groups_of_no_rows(docs):
     assert near.near_duplicates(docs.where("false")).count() == 0
 
