@@ -21,9 +21,10 @@ from courtside.plans import ratings as R
 from courtside.plans import training as TR
 from courtside.session import cut_lineage, store_root
 from courtside.sources.fetch import fetch_from_archive, page_manifest
-from courtside.sources.snapshots import upsert_latest
+from courtside.sources.changes import upsert_latest
 from courtside.sources.store import overwrite_partitions, replace_table, table_dir, table_exists
 from courtside.sources.tables import GAME_LOG, conform, load
+from courtside.streaming.game_log import LATEST, current_table
 from courtside.streaming.pages import current_tables, merge_pages
 
 
@@ -494,10 +495,9 @@ def refresh_all(spark, d):
 
 def upsert_game_log(spark, batches: list[DataFrame], table: str) -> DataFrame:
     """Merge log batches, in order, into the maintained current-log table."""
-    out = None
     for b in batches:
-        out = upsert_latest(conform(b, GAME_LOG), table, ["entry_id"], ["recorded_at"])
-    return out
+        upsert_latest(conform(b, GAME_LOG), table, *LATEST)
+    return current_table(spark, table)
 
 
 def upsert_team_ratings(spark, batches: list[DataFrame], aliases: DataFrame, root: str) -> DataFrame:

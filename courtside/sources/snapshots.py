@@ -1,12 +1,11 @@
-"""Versioned snapshots for tables maintained by merges and streams.
-
-A maintained table is a folder of complete snapshots ``v=<n>``; the current
-table is the highest-numbered snapshot whose write committed (Spark writes
-``_SUCCESS`` when a job commits).  A merge reads the current snapshot and
-writes the next one, so a reader never sees a half-written table, and a
-merge repeated after a failure rewrites the same version from the same
-input: exactly-once results without a table format.  Streams number
-versions by micro-batch id, which makes their writes idempotent on replay.
+"""Versioned snapshots of small views that streams and merges derive from other tables.
+
+A view is a folder of complete snapshots ``v=<n>``; the current one is the
+highest-numbered snapshot whose write committed (Spark writes ``_SUCCESS`` when
+a job commits), so a reader never sees a half-written view.  Streams number
+versions by micro-batch, which makes their writes idempotent on replay.  Tables
+that grow with the input are kept by their changes instead
+(:mod:`courtside.sources.changes`).
 """
 
 from __future__ import annotations
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the JVM view that makes its paths."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
@@ -24,7 +24,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Versions of ``table`` whose snapshot finished writing, ascending."""
-    fs, jvm = _fs(spark, table)
+    fs, jvm = filesystem(spark, table)
     root = jvm.org.apache.hadoop.fs.Path(table)
     if not fs.exists(root):
         return []
@@ -82,30 +82,5 @@ def merge_latest(current: DataFrame, incoming: DataFrame, key: list[str], order:
     return newer.drop("_cur")
 
 
-def upsert_latest(incoming: DataFrame, table: str, key: list[str], order: list[str],
-                  version: int | None = None, on_change=None) -> DataFrame:
-    """Merge ``incoming`` into the maintained ``table``: per key, latest ``order`` wins.
-
-    With ``version`` (a stream's batch number), the snapshot below that
-    version is the base and exactly that version is (re)written.  Without
-    it, the next version is written only when some incoming row wins, so a
-    replay leaves the table untouched.
-    """
-    spark = incoming.sparkSession
-    base_v, current = read_version(spark, table, incoming.schema, below=version)
-    newer = merge_latest(current, incoming, key, order)
-    newer = newer.cache()
-    try:
-        if version is None and newer.limit(1).count() == 0:
-            return current
-        merged = current.join(newer.select(*key), key, "left_anti").unionByName(newer)
-        target = version if version is not None else base_v + 1
-        if on_change is not None:
-            on_change(target, newer, current.join(newer.select(*key), key, "left_semi"))
-        return write_version(merged, table, target)
-    finally:
-        newer.unpersist()
-
-
 def current(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
     return read_version(spark, table, schema)[1]

@@ -1,15 +1,15 @@
 """Game-log stream: keep the current log (latest recording per entry) maintained.
 
 Files of log rows arrive in a folder in recording order.  Each micro-batch
-is merged into the maintained table (``courtside.sources.snapshots``):
+is merged into the maintained table (``courtside.sources.changes``):
 per ``entry_id`` the latest ``recorded_at`` wins, so late rows (no
-watermark: rows a year late still count) and corrections apply, and
-replaying a batch after a restart writes the same snapshot again.  The
+watermark: rows a year late still count) and corrections apply.  A batch
+writes only the rows that win; replaying it after a restart writes them again.  The
 stream's checkpoint folder records which files were processed, so a
 restarted job resumes where it stopped, with no row lost or counted twice.
 
-Derived tables are versioned alongside the snapshot in the same micro-batch:
-``derived`` ones are recomputed from the new snapshot (for example the live
+Derived views are versioned alongside it in the same micro-batch:
+``derived`` ones are recomputed from the current log (for example the live
 bracket fill, which reads bracket rows only), ``incremental`` ones are updated
 from the batch's change alone: ``fn(previous, added, removed)`` gets the
 previous derived table, the rows that won and the stored rows they replaced
@@ -23,10 +23,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.sources.snapshots import current, read_version, upsert_latest, write_version
+from courtside.sources.changes import compact, current_rows, is_outweighed, upsert_latest, without_replaced
+from courtside.sources.snapshots import current, read_version, write_version
 from courtside.sources.tables import GAME_LOG
 
 Derived = dict[str, Callable[[DataFrame], DataFrame]]
+#: Key of a log entry, and what orders its recordings.
+LATEST = ["entry_id"], ["recorded_at"]
 
 
 def run_current_log_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, table: str,
@@ -40,16 +43,16 @@ def run_current_log_stream(spark: SparkSession, source_dir: str, checkpoint_dir:
     derived = derived or {}
     incremental = incremental or {}
 
-    def on_change(version: int, added: DataFrame, removed: DataFrame) -> None:
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        added, removed = upsert_latest(batch, table, *LATEST, version=version)
         for name, (fn, out_schema) in incremental.items():
             _, previous = read_version(spark, f"{table}__{name}", out_schema, below=version)
             write_version(fn(previous, added, removed), f"{table}__{name}", version)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        snap = upsert_latest(batch, table, ["entry_id"], ["recorded_at"], version=batch_id + 1,
-                             on_change=on_change if incremental else None)
+        if is_outweighed(spark, table):
+            compact(spark, table, schema, without_replaced(*LATEST))
         for name, fn in derived.items():
-            write_version(fn(snap), f"{table}__{name}", batch_id + 1)
+            write_version(fn(current_table(spark, table)), f"{table}__{name}", batch_id + 1)
         if after_batch is not None:
             after_batch(batch_id + 1)
 
@@ -64,7 +67,7 @@ def run_current_log_stream(spark: SparkSession, source_dir: str, checkpoint_dir:
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:
-    return current(spark, table, GAME_LOG)
+    return current_rows(spark, table, GAME_LOG, *LATEST)
 
 
 def derived_table(spark: SparkSession, table: str, name: str, schema=None) -> DataFrame:

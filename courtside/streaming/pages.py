@@ -1,15 +1,15 @@
 """Rating pages as arriving fetches: keep the ratings tables current.
 
 Each batch of fetched pages (a micro-batch of a stream, or a batch handed to
-:func:`merge_pages`) is parsed and quarantined as it arrives.  Per
-(source, division, season) the table of pages in use keeps the latest usable
-fetch (``fetched_at``, then ``page_id``); a page replaces the ratings rows of
-its key only when it is later than the page in use, so an earlier fetch that
-arrives late, or a replayed batch, changes nothing.
-
-All three maintained tables (pages in use, ratings A, ratings B) are written
-as the same snapshot version, the pages-in-use table last; a retry rebuilds
-that version from the previous one.
+:func:`merge_pages`) is parsed as it arrives; pages that cannot be used go to a
+quarantine table with the reason.  Per (source, division, season) the page in
+use is the latest usable fetch (``fetched_at``, then ``page_id``), so an earlier
+fetch that arrives late, or a replayed batch, changes nothing.
+
+All tables are kept by their changes (:mod:`courtside.sources.changes`): a batch
+adds the ratings rows of the pages it brings into use, and readers take the rows
+of the pages now in use.  The pages in use are written last; a retry writes the
+same batch again.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.operators.aliases import apply_aliases
-from courtside.operators.pages import ratings_a_rows, ratings_b_rows, typed_pages, usable
-from courtside.plans.ratings import RATINGS_A_COLUMNS, RATINGS_B_COLUMNS
+from courtside.operators.pages import ratings_a_rows, ratings_b_rows, usable
+from courtside.plans.ratings import RATINGS_A_COLUMNS, RATINGS_B_COLUMNS, prepared_pages, quarantine_malformed_pages
 from courtside.plans.training import audit_unmatched_names
-from courtside.sources.snapshots import committed_versions, read_version, write_version
+from courtside.session import cut_lineage
+from courtside.sources.changes import current_rows, last_change, read_changes, rows_of_groups, write_change
+from courtside.sources.snapshots import committed_versions, merge_latest, write_version
 from courtside.sources.tables import RATING_PAGES
 
 KEY = ["source", "division", "season"]
@@ -31,6 +33,9 @@ IN_USE = T.StructType([
     T.StructField("season", T.IntegerType()), T.StructField("page_id", T.LongType()),
     T.StructField("fetched_at", T.TimestampType()), T.StructField("records", T.LongType()),
 ])
+QUARANTINE = T.StructType([*(RATING_PAGES[c] for c in ("page_id", "source", "division", "season", "fetched_at", "http_status")),
+                           T.StructField("reason", T.StringType())])
+LATEST = KEY, ["fetched_at", "page_id"]
 
 
 def _schema(cols: list[str], like: dict[str, T.DataType]) -> T.StructType:
@@ -50,43 +55,34 @@ RATINGS_B_SCHEMA = _schema(RATINGS_B_COLUMNS, {c: _B_TYPES.get(c, T.DoubleType()
 
 
 def tables(root: str) -> dict[str, str]:
-    return {"in_use": f"{root}/pages_in_use", "A": f"{root}/ratings_a", "B": f"{root}/ratings_b"}
+    return {"in_use": f"{root}/pages_in_use", "A": f"{root}/ratings_a", "B": f"{root}/ratings_b", "quarantine": f"{root}/quarantine"}
 
 
 def merge_pages(pages: DataFrame, aliases: DataFrame, root: str, version: int | None = None,
-                sources: tuple[str, ...] = ("A", "B")) -> int:
-    """Merge one batch of raw page rows into the maintained tables; returns the version written."""
+                sources: tuple[str, ...] = ("A", "B")) -> DataFrame:
+    """Merge one batch of raw page rows into the maintained tables; returns the pages that came into use.
+
+    With ``version`` exactly that batch is written, else the next one, and none
+    if the batch brings nothing new.
+    """
     spark = pages.sparkSession
     t = tables(root)
-    if version is None:
-        version = (committed_versions(spark, t["in_use"]) or [0])[-1] + 1
-    typed = usable(typed_pages(pages.where(F.col("source").isin(*sources))))
-    typed = typed.withColumn("records", F.when(F.col("source") == "A", F.size("a_typed"))
-                             .otherwise(F.size("b_typed")).cast("long")).cache()
-    try:
-        cand = (typed.groupBy(*KEY).agg(F.max(F.struct("fetched_at", "page_id", "records")).alias("_m"))
-                .select(*KEY, F.col("_m.page_id").alias("page_id"), F.col("_m.fetched_at").alias("fetched_at"),
-                        F.col("_m.records").alias("records")))
-        _, prev = read_version(spark, t["in_use"], IN_USE, below=version)
-        p = prev.select(*KEY, F.struct("fetched_at", "page_id").alias("_cur"))
-        changed = (cand.join(p, KEY, "left")
-                   .where(F.col("_cur").isNull() | (F.struct("fetched_at", "page_id") > F.col("_cur")))
-                   .drop("_cur")).cache()
-        for source, rows_of, schema in (("A", ratings_a_rows, RATINGS_A_SCHEMA), ("B", ratings_b_rows, RATINGS_B_SCHEMA)):
-            if source not in sources:
-                continue
-            _, prev_rows = read_version(spark, t[source], schema, below=version)
-            ch = changed.where(F.col("source") == source)
-            new_rows = rows_of(typed.join(ch.select("page_id"), "page_id", "left_semi")).withColumn("source", F.lit(source))
-            new_rows = apply_aliases(new_rows, "label", aliases).select(*schema.fieldNames())
-            kept = prev_rows.join(ch.select("division", "season"), ["division", "season"], "left_anti")
-            write_version(kept.unionByName(new_rows), t[source], version)
-        merged = prev.join(changed.select(*KEY), KEY, "left_anti").unionByName(changed.select(*IN_USE.fieldNames()))
-        write_version(merged, t["in_use"], version)
-        changed.unpersist()
-    finally:
-        typed.unpersist()
-    return version
+    batch = last_change(spark, t["in_use"]) + 1 if version is None else version
+    typed = prepared_pages(pages.where(F.col("source").isin(*sources)))
+    known = current_rows(spark, t["quarantine"], QUARANTINE, ["page_id"], ["fetched_at"], batch - 1)
+    malformed = cut_lineage(merge_latest(known, quarantine_malformed_pages(typed), ["page_id"], ["fetched_at"]))
+    good = usable(typed).withColumn("records", F.size(F.when(F.col("source") == "A", F.transform("a_typed", lambda r: r["position"]))
+                                                      .otherwise(F.transform("b_typed", lambda r: r["position"]))).cast("long"))
+    before = current_rows(spark, t["in_use"], IN_USE, *LATEST, batch - 1)
+    changed = cut_lineage(merge_latest(before, good.select(*IN_USE.names), *LATEST))
+    if version is None and changed.isEmpty() and malformed.isEmpty():
+        return changed
+    write_change(malformed, t["quarantine"], batch)
+    for source, rows_of, schema in (("A", ratings_a_rows, RATINGS_A_SCHEMA), ("B", ratings_b_rows, RATINGS_B_SCHEMA)):
+        if source in sources:
+            rows = rows_of(rows_of_groups(good, changed, "page_id")).withColumn("source", F.lit(source))
+            write_change(apply_aliases(rows, "label", aliases).select(*schema.names), t[source], batch)
+    return write_change(changed, t["in_use"], batch)
 
 
 def run_pages_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, aliases: DataFrame, root: str,
@@ -110,11 +106,13 @@ def run_pages_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
     return q
 
 
-def current_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def current_tables(spark: SparkSession, root: str, until: int | None = None) -> dict[str, DataFrame]:
+    """The maintained tables now, or as they stood after batch ``until``."""
     t = tables(root)
-    return {"in_use": read_version(spark, t["in_use"], IN_USE)[1],
-            "A": read_version(spark, t["A"], RATINGS_A_SCHEMA)[1],
-            "B": read_version(spark, t["B"], RATINGS_B_SCHEMA)[1]}
+    in_use = current_rows(spark, t["in_use"], IN_USE, *LATEST, until)
+    return {"in_use": in_use, "quarantine": current_rows(spark, t["quarantine"], QUARANTINE, ["page_id"], ["fetched_at"], until),
+            "A": rows_of_groups(read_changes(spark, t["A"], RATINGS_A_SCHEMA, until), in_use, "page_id"),
+            "B": rows_of_groups(read_changes(spark, t["B"], RATINGS_B_SCHEMA, until), in_use, "page_id")}
 
 
 def refresh_unmatched_names(spark: SparkSession, bracket_rows: DataFrame, ratings_root: str, out_table: str) -> None:
