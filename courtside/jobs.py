@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import aliases as A
+from courtside.operators.gamelog import current_log
 from courtside.plans import bracket_odds as O
 from courtside.plans import brackets as B
 from courtside.plans import crosscheck as X
 from courtside.plans import evaluation as E
 from courtside.plans import gamelog as G
+from courtside.plans import name_help as N
 from courtside.plans import ratings as R
 from courtside.plans import training as TR
+from courtside.plans import variants as V
+from courtside.plans.power import power_ratings as rate_by_margin
 from courtside.session import cut_lineage, store_root
 from courtside.sources.fetch import fetch_from_archive, page_manifest
 from courtside.sources.changes import upsert_latest
@@ -35,14 +39,17 @@ def _t(spark: SparkSession, d: str, *names: str) -> list[DataFrame]:
 
 # ---------------------------------------------------------------- ratings pages
 
+def _pages_of(spark: SparkSession, d: str, source: str) -> DataFrame:
+    """One publisher's pages, parsed once; the other's are never read."""
+    return R.prepared_pages(load(spark, d, "rating_pages").where(F.col("source") == source))
+
+
 def ratings_a(spark: SparkSession, d: str) -> DataFrame:
-    pages, aliases = _t(spark, d, "rating_pages", "name_aliases")
-    return R.ingest_ratings_a(pages, aliases)
+    return R.ingest_ratings_a(_pages_of(spark, d, "A"), load(spark, d, "name_aliases"))
 
 
 def ratings_b(spark: SparkSession, d: str) -> DataFrame:
-    pages, aliases = _t(spark, d, "rating_pages", "name_aliases")
-    return R.ingest_ratings_b(pages, aliases)
+    return R.ingest_ratings_b(_pages_of(spark, d, "B"), load(spark, d, "name_aliases"))
 
 
 def ingest_ratings_a(spark: SparkSession, d: str) -> DataFrame:
@@ -429,6 +436,48 @@ def monte_carlo_bracket_odds(spark, d):
     return O.monte_carlo_bracket_odds(*_bracket_inputs(spark, d))
 
 
+def best_pool_bracket(spark, d):
+    """Every bracket filled in so that it earns the most points on average in a pool whose later rounds count more."""
+    return O.best_pool_bracket(O.slot_win_probabilities(*_bracket_inputs(spark, d)))
+
+
+# ---------------------------------------------------------------- names and ratings without pages
+
+def power_ratings(spark, d):
+    return rate_by_margin(_log(spark, d))
+
+
+def alias_suggestions(spark, d):
+    """The closest rated names for every name that the audit lists."""
+    ra, rb = _ratings(spark, d)
+    return N.alias_suggestions(TR.audit_unmatched_names(_log(spark, d), ra, rb), ra, rb)
+
+
+def name_rule_gain(spark, d):
+    return N.name_rule_gain(_log(spark, d), *_ratings(spark, d))
+
+
+# ---------------------------------------------------------------- other uses of the model
+
+def replay_past_brackets(spark, d):
+    """Hits per round of every past bracket, each played out with a model of earlier seasons; the predictions are stored."""
+    matchups, entrants, ra, rb = _bracket_inputs(spark, d)
+    log = _log(spark, d)
+    rows = cut_lineage(TR.training_rows(TR.build_model_games(log, ra, rb), None))
+    hits, played = V.replay_past_brackets(rows, current_log(log), matchups, entrants, ra, rb)
+    replace_table(played.select(*B.RESULT_COLUMNS), store_root(spark, d), "replayed_brackets", ["season"])
+    return hits
+
+
+def upset_picks(spark, d, target: int | None = None):
+    matchups, entrants, ra, rb = _bracket_inputs(spark, d)
+    return V.upset_picks(TR.build_model_games(_log(spark, d), ra, rb), target_season(spark, d) if target is None else target, matchups, entrants, ra, rb)
+
+
+def upset_oversampling(spark, d):
+    return V.upset_oversampling(model_rows(spark, d))
+
+
 # ---------------------------------------------------------------- maintained tables
 
 def incremental_model_games(spark, d, root: str | None = None):

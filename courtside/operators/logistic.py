@@ -1,42 +1,47 @@
 """L2-regularised logistic regression for many models in one pass per iteration.
 
-Objective per model: ``0.5 * |w|^2 + C * sum(log loss)``, intercept not
+Objective per model: ``0.5 * |w|^2 + C * sum(weight * log loss)``, intercept not
 penalised, features unscaled.  Cross-validation, feature ablation and
 season-by-season backtests need tens to hundreds of such fits on the same
 rows.  Rather than one optimiser run (and one Spark job per iteration) per
-fit, every model advances together: each Newton iteration is **one**
-aggregate over the rows, grouped by model id, that returns each model's loss,
-gradient and Hessian sums.  Only those fixed-size sums (2 + 12 + 78 numbers
-per model) reach the Spark driver, which solves a 12 x 12 system per model.
-
-Rows carry an array of the model ids they train.  The current weights (one
-short vector per model, bounded by the grid size, not by the data) travel
-with the per-partition function.
+fit, every model advances together: each Newton iteration is **one** pass.  A
+batch of rows becomes one feature matrix; its product with the matrix of all
+models' weights gives every model's scores at once, and a mask says which rows
+train which model.  Only each model's loss, gradient and Hessian sums (2 + 12 +
+78 numbers) reach the Spark driver, which solves a 12 x 12 system per model.
 """
 
 from __future__ import annotations
 
 import math
 import sys
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 # Ship this module's code with the per-partition function.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Rows scored by all models at a time.
+ROWS = 2000
+
+
+class UnfinishedFit(RuntimeError):
+    """A model's weights still moved after the last allowed iteration."""
+
 
 @dataclass
 class ModelSpec:
-    """One fit: regularisation strength ``c`` and the features it may use."""
+    """One fit: regularisation strength ``c``, the features it may use, and whether rows count by their weight."""
     c: float
     active: list[bool]
+    weighted: bool = False
 
 
 @dataclass
@@ -47,7 +52,6 @@ class FittedModel:
     rows: int
     iterations: int
     objective: float
-    converged: bool = field(default=True)
 
 
 def c_grid(n: int = 10, low: float = -4.0, high: float = 4.0) -> list[float]:
@@ -55,82 +59,68 @@ def c_grid(n: int = 10, low: float = -4.0, high: float = 4.0) -> list[float]:
     return [10.0 ** (low + (high - low) * i / (n - 1)) for i in range(n)]
 
 
-def _log_loss(z: Column, y: Column) -> Column:
-    # log(1 + exp(z)) - y*z, computed without overflow
-    return F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))) - y * z
+def newton_sums(x: np.ndarray, y: np.ndarray, z: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Per model: rows, loss, gradient and the upper half of the Hessian."""
+    one, two = np.triu_indices(x.shape[1])
+    p = 1.0 / (1.0 + np.exp(-np.clip(z, -700, 700)))
+    loss = np.maximum(z, 0.0) + np.log1p(np.exp(-np.abs(z))) - y * z
+    return np.vstack([(share > 0).sum(axis=0), (share * loss).sum(axis=0), x.T @ (share * (p - y)), (x[:, one] * x[:, two]).T @ (share * p * (1.0 - p))])
 
 
-def _weights_frame(spark, current: dict[int, np.ndarray], k: int) -> DataFrame:
-    schema = T.StructType([T.StructField("_mid", T.IntegerType())] +
-                          [T.StructField(f"_w{i}", T.DoubleType()) for i in range(k + 1)])
-    data = [(int(m), *[float(x) for x in v]) for m, v in current.items()]
-    return spark.createDataFrame(data, schema)
+def hits(x: np.ndarray, y: np.ndarray, z: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Per model: rows, weight of the rows called right, weight of all rows."""
+    return np.vstack([(share > 0).sum(axis=0), (share * ((z > 0) == (y > 0))).sum(axis=0), share.sum(axis=0)])
 
 
-def _linear(features: list[str]) -> Column:
-    z = F.col("_w0")
-    for i, c in enumerate(features):
-        z = z + F.col(f"_w{i + 1}") * F.col(c)
-    return z
-
-
-def _partial_sums(features: list[str], label: str, models_col: str, current: dict[int, np.ndarray]):
-    """Per-partition function: per model, row count, loss, gradient and Hessian sums."""
-    k = len(features)
+def sums_by_model(rows: DataFrame, features: list[str], label: str, models_col: str, points: dict[int, np.ndarray],
+                  sums: Callable[..., np.ndarray], weight_col: str | None = None, weighted: set[int] = frozenset()) -> dict[int, np.ndarray]:
+    """One pass over the rows: per model id in ``points``, the ``sums`` over the rows that list it in ``models_col``.
 
-    def run(batches):
-        acc: dict[int, np.ndarray] = {}
-        for pdf in batches:
-            ex = pdf.explode(models_col)
-            ex = ex[ex[models_col].notna()]
-            if ex.empty:
-                continue
-            for mid, grp in ex.groupby(models_col, sort=False):
-                w = current.get(int(mid))
-                if w is None:
-                    continue
-                x = np.hstack([np.ones((len(grp), 1)), grp[features].to_numpy(dtype=float)])
-                y = grp[label].to_numpy(dtype=float)
-                z = x @ w
-                p = 1.0 / (1.0 + np.exp(-z))
-                loss = float(np.sum(np.maximum(z, 0.0) + np.log1p(np.exp(-np.abs(z))) - y * z))
-                g = x.T @ (p - y)
-                h = (x.T * (p * (1.0 - p))) @ x
-                part = np.concatenate([[len(grp), loss], g, h[np.triu_indices(k + 1)]])
-                acc[int(mid)] = acc.get(int(mid), 0.0) + part
-        if acc:
-            yield pd.DataFrame({"_mid": list(acc.keys()), "_stats": [v.tolist() for v in acc.values()]},
-                               columns=["_mid", "_stats"])
-    return run
-
-
-def _sums(rows: DataFrame, features: list[str], label: str, models_col: str,
-          current: dict[int, np.ndarray]) -> dict[int, tuple]:
-    """One pass: per model, row count, loss sum, gradient and Hessian sums.
-
-    Each partition reduces its rows to one fixed-size vector per model with
-    NumPy (Arrow batches in, a few rows out); ``reduceByKey`` adds the
-    partial vectors with map-side combining, so only models x 93 numbers
-    reach the Spark driver whatever the row count.
+    ``reduceByKey`` adds the partitions' sums with map-side combining, so only
+    one short vector per model reaches the Spark driver whatever the row count.
     """
-    k = len(features)
-    parts = rows.select(*features, label, models_col).mapInPandas(
-        _partial_sums(features, label, models_col, current), "_mid int, _stats array<double>")
-    summed = parts.rdd.map(lambda r: (r[0], np.array(r[1]))).reduceByKey(lambda a, b: a + b).collect()
-    iu = np.triu_indices(k + 1)
-    out = {}
-    for mid, v in summed:
-        n, loss, g = int(round(v[0])), float(v[1]), v[2:k + 3]
-        h = np.zeros((k + 1, k + 1))
-        h[iu] = v[k + 3:]
-        h = h + np.triu(h, 1).T
-        out[mid] = (n, loss, g, h)
-    return out
+    ids = np.array(sorted(points))
+    weights = np.stack([points[m] for m in ids.tolist()], axis=1)
+    by_weight = np.isin(ids, list(weighted))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in batches:
+            for at in range(0, len(batch), ROWS):
+                part = batch.slice(at, ROWS)
+                columns = [c.to_numpy(zero_copy_only=False).astype(float) for c in part.columns[1:]]
+                x = np.column_stack([np.ones(len(part)), *columns[:len(features)]])
+                y = columns[len(features)][:, None]
+                models = part.column(0)
+                row = np.repeat(np.arange(len(part)), np.diff(models.offsets.to_numpy()))
+                model = models.flatten().to_numpy(zero_copy_only=False)
+                place = np.minimum(np.searchsorted(ids, model), len(ids) - 1)
+                running = ids[place] == model
+                share = np.zeros((len(part), len(ids)))
+                share[row[running], place[running]] = 1.0
+                if by_weight.any():
+                    share[:, by_weight] *= columns[-1][:, None]
+                total = total + sums(x, y, x @ weights, share)
+        if isinstance(total, np.ndarray):
+            seen = total[0] > 0
+            yield pa.RecordBatch.from_arrays([pa.array(ids[seen], pa.int32()), pa.array(list(total.T[seen]), pa.list_(pa.float64()))], ["_mid", "_sums"])
+
+    extra = [weight_col] if by_weight.any() else []
+    parts = rows.select(models_col, *features, label, *extra).mapInArrow(run, "_mid int, _sums array<double>")
+    return dict(parts.rdd.map(lambda r: (r[0], np.array(r[1]))).reduceByKey(lambda a, b: a + b).collect())
+
+
+def accuracies(rows: DataFrame, features: list[str], label: str, models_col: str, fitted: dict[int, FittedModel],
+               weight_col: str | None = None, weighted: set[int] = frozenset()) -> dict[int, tuple[int, float]]:
+    """Per model: how many rows list it in ``models_col``, and the share it calls right (by weight for ``weighted`` ones)."""
+    points = {m: np.concatenate([[f.intercept], f.weights]) for m, f in fitted.items()}
+    sums = sums_by_model(rows, features, label, models_col, points, hits, weight_col, weighted)
+    return {m: (round(n), right / total) for m, (n, right, total) in sums.items()}
 
 
 def fit_many(rows: DataFrame, features: list[str], label: str, models_col: str,
              specs: dict[int, ModelSpec], max_iter: int = 100, tol: float = 1e-10,
-             init: dict[int, np.ndarray] | None = None) -> dict[int, FittedModel]:
+             init: dict[int, np.ndarray] | None = None, weight_col: str | None = None) -> dict[int, FittedModel]:
     """Fit every model in ``specs`` on the rows listing its id in ``models_col``.
 
     Damped Newton: a full step is taken when it lowers the objective,
@@ -138,7 +128,9 @@ def fit_many(rows: DataFrame, features: list[str], label: str, models_col: str,
     when its step is below ``tol`` relative to its weights.  Rows should be
     cached or checkpointed by the caller; each iteration reads them once for
     all models still running.  ``init`` gives starting points (intercept
-    first) by model id.
+    first) by model id.  For models with ``weighted`` set, a row counts as often
+    as ``weight_col`` says.  Raises :class:`UnfinishedFit` if a model needs more
+    than ``max_iter`` passes.
     """
     k = len(features)
     init = init or {}
@@ -146,21 +138,22 @@ def fit_many(rows: DataFrame, features: list[str], label: str, models_col: str,
     best = {m: (math.inf, np.zeros(k + 1), None) for m in specs}  # objective, point, step
     alpha = {m: 1.0 for m in specs}
     iters = {m: 0 for m in specs}
-    rows_n = {m: 0 for m in specs}
     done: dict[int, FittedModel] = {}
     for _ in range(max_iter):
         running = {m: state[m] for m in specs if m not in done}
         if not running:
             break
-        sums = _sums(rows, features, label, models_col, running)
+        sums = sums_by_model(rows, features, label, models_col, running, newton_sums, weight_col, {m for m in running if specs[m].weighted})
         for m, point in running.items():
             spec = specs[m]
             iters[m] += 1
             if m not in sums:  # no training rows
-                done[m] = FittedModel(spec.c, np.zeros(k), 0.0, 0, iters[m], 0.0, False)
+                done[m] = FittedModel(spec.c, np.zeros(k), 0.0, 0, iters[m], 0.0)
                 continue
-            n, loss, g, h = sums[m]
-            rows_n[m] = n
+            n, loss, g = int(sums[m][0]), float(sums[m][1]), sums[m][2:k + 3]
+            h = np.zeros((k + 1, k + 1))
+            h[np.triu_indices(k + 1)] = sums[m][k + 3:]
+            h += np.triu(h, 1).T
             mask = np.array([True] + list(spec.active))
             obj = 0.5 * float(point[1:] @ point[1:]) + spec.c * loss
             prev_obj, prev_point, prev_step = best[m]
@@ -190,18 +183,15 @@ def fit_many(rows: DataFrame, features: list[str], label: str, models_col: str,
                 done[m] = _finish(spec, final, n, iters[m], obj, k)
                 continue
             state[m] = point - step
-    for m in specs:
-        if m not in done:
-            obj, point, _ = best[m]
-            done[m] = _finish(specs[m], point, rows_n[m], iters[m], obj, k, converged=False)
+    if left := [m for m in specs if m not in done]:
+        raise UnfinishedFit(f"models {left} still move after {max_iter} iterations")
     return done
 
 
-def _finish(spec: ModelSpec, point: np.ndarray, n: int, iters: int, obj: float, k: int,
-            converged: bool = True) -> FittedModel:
+def _finish(spec: ModelSpec, point: np.ndarray, n: int, iters: int, obj: float, k: int) -> FittedModel:
     w = point[1:].copy()
     w[~np.array(spec.active)] = 0.0
-    return FittedModel(spec.c, w, float(point[0]), int(n), iters, float(obj), converged)
+    return FittedModel(spec.c, w, float(point[0]), int(n), iters, float(obj))
 
 
 def score_column(weights: np.ndarray | list[float], intercept: float, features: list[str]) -> Column:
@@ -210,15 +200,3 @@ def score_column(weights: np.ndarray | list[float], intercept: float, features:
     for w, c in zip(weights, features):
         z = z + F.lit(float(w)) * F.col(c).cast("double")
     return z
-
-
-def scored_by_model(rows: DataFrame, features: list[str], models_col: str,
-                    fitted: dict[int, FittedModel]) -> DataFrame:
-    """Explode rows over ``models_col`` and add ``_z`` and ``_p`` for each model."""
-    k = len(features)
-    current = {m: np.concatenate([[f.intercept], f.weights]) for m, f in fitted.items()}
-    w = _weights_frame(rows.sparkSession, current, k)
-    ex = rows.withColumn("_mid", F.explode(models_col)).join(w, "_mid")
-    ex = ex.withColumn("_z", _linear(features))
-    ex = ex.withColumn("_p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_z"))))
-    return ex.drop(*[f"_w{i}" for i in range(k + 1)])

@@ -56,6 +56,11 @@ def _p(s_team, s_opp, intercept):
 
 def round_reach_probabilities(matchups, entrants, ratings_a, ratings_b, weights=None, intercept=None) -> DataFrame:
     """Exact probability that each entrant wins its slot in each round."""
+    return slot_win_probabilities(matchups, entrants, ratings_a, ratings_b, weights, intercept).select(*BRACKET, "team", "round_name", "win_prob")
+
+
+def slot_win_probabilities(matchups, entrants, ratings_a, ratings_b, weights=None, intercept=None) -> DataFrame:
+    """(division, season, round_no, round_name, matchup_id, team, win_prob) for every slot and entrant that can win it."""
     weights = DEFAULT_WEIGHTS if weights is None else weights
     intercept = DEFAULT_INTERCEPT if intercept is None else intercept
     slots, first = entrant_scores(matchups, entrants, ratings_a, ratings_b, weights, intercept)
@@ -89,7 +94,51 @@ def round_reach_probabilities(matchups, entrants, ratings_a, ratings_b, weights=
         allr = allr.unionByName(r)
     names = slots.select(*BRACKET, "round_no", "round_name").distinct()
     return allr.join(names, [*BRACKET, "round_no"]).select(
-        *BRACKET, F.col("name").alias("team"), "round_name", F.col("prob").alias("win_prob"))
+        *BRACKET, "round_no", "round_name", "matchup_id", F.col("name").alias("team"), F.col("prob").alias("win_prob"))
+
+
+def best_pool_bracket(win_probs: DataFrame, points: float = 1.0, growth: float = 2.0) -> DataFrame:
+    """The filled bracket with the most expected pool points, from :func:`slot_win_probabilities`.
+
+    A right pick earns ``points`` in the first round and ``growth`` times as many
+    in each later one.  Going up the rounds, an entrant's value in a slot is what
+    the best filling of the slot's part of the bracket earns if that entrant wins
+    it; going down from the final, each slot takes its parent's pick if that comes
+    from here, else its own best entrant.
+    """
+    probs = cut_lineage(win_probs.withColumn("expected_points", F.col("win_prob") * points * F.pow(F.lit(growth), F.col("round_no") - 1)))
+    last = probs.agg(F.max("round_no")).first()[0] or 0
+    value = F.struct(F.col("value"), F.col("team"), F.col("slot_1"))
+    state, best = None, {}
+    for k in range(1, last + 1):
+        now = probs.where(F.col("round_no") == k).select(*BRACKET, "matchup_id", "team", "expected_points")
+        if state is None:
+            now = now.withColumn("slot_1", F.col("matchup_id")).withColumn("value", F.col("expected_points"))
+        else:
+            # the feeder that the entrant does not come from is filled at its best
+            other = best[k - 1].select(*BRACKET, (F.col("matchup_id") - 1).bitwiseXOR(F.lit(1)).alias("_feeder"), F.col("best.value").alias("_other"))
+            below = state.select(*BRACKET, "team", "slot_1", (F.col("matchup_id") - 1).alias("_feeder"), F.col("value").alias("_own")).join(other, [*BRACKET, "_feeder"])
+            now = now.join(below, [*BRACKET, "team"]).withColumn("value", F.col("expected_points") + F.col("_own") + F.col("_other"))
+        state = cut_lineage(now.select(*BRACKET, "matchup_id", "team", "slot_1", "value"))
+        best[k] = cut_lineage(state.groupBy(*BRACKET, "matchup_id").agg(F.max(value).alias("best")))
+    picks, pick = [], None
+    for k in range(last, 0, -1):
+        chosen = best[k].select(*BRACKET, "matchup_id", F.col("best.team").alias("team"), F.col("best.slot_1").alias("slot_1"))
+        if pick is not None:
+            above = pick.select(*BRACKET, F.col("matchup_id").alias("_parent"), F.col("team").alias("_team"), F.col("slot_1").alias("_slot_1"))
+            from_here = F.floor((F.col("_slot_1") - 1) / 2 ** (k - 1)) + 1 == F.col("matchup_id")
+            # a bracket of fewer rounds has its final here, without a parent
+            chosen = (chosen.withColumn("_parent", ((F.col("matchup_id") + 1) / 2).cast("int")).join(above, [*BRACKET, "_parent"], "left")
+                      .select(*BRACKET, "matchup_id", *(F.when(from_here, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in ("team", "slot_1"))))
+        pick = cut_lineage(chosen)
+        picks.append(pick.withColumn("round_no", F.lit(k)))
+    if not picks:
+        picks = [probs.select(*BRACKET, "matchup_id", "team", F.col("matchup_id").alias("slot_1"), "round_no")]
+    filled = picks[0]
+    for p in picks[1:]:
+        filled = filled.unionByName(p)
+    return filled.join(probs, [*BRACKET, "round_no", "matchup_id", "team"]).select(
+        *BRACKET, "round_name", "matchup_id", F.col("team").alias("pick"), "win_prob", "expected_points")
 
 
 def monte_carlo_bracket_odds(matchups, entrants, ratings_a, ratings_b, weights=None, intercept=None,

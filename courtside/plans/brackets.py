@@ -104,10 +104,20 @@ def matchup_features(matchups: DataFrame, entrants: DataFrame, ratings_a: DataFr
                     *FEATURE_COLUMNS)
 
 
-def score(features: DataFrame, weights: dict[str, float], intercept: float) -> DataFrame:
-    """Add ``p`` (team side wins), ``winner`` and ``winner_p``; a tie goes to the opponent."""
-    p = sigmoid(linear_score(weights, intercept))
-    s = features.withColumn("p", p)
+def score(features: DataFrame, weights: dict[str, float] | DataFrame, intercept: float) -> DataFrame:
+    """Add ``p`` (team side wins), ``winner`` and ``winner_p``; a tie goes to the opponent.
+
+    ``weights`` may be a table (season, weights, intercept) that has a model of
+    its own for each season, with the weights in feature order.
+    """
+    if isinstance(weights, DataFrame):
+        z = F.col("_model.intercept")
+        for i, column in enumerate(FEATURE_COLUMNS):
+            z = z + F.get("_model.weights", i) * F.col(column).cast("double")
+        models = weights.select("season", F.struct("weights", "intercept").alias("_model"))
+        s = features.join(models, "season").withColumn("p", sigmoid(z)).drop("_model")
+    else:
+        s = features.withColumn("p", sigmoid(linear_score(weights, intercept)))
     team_wins = F.col("p") > 0.5
     return (s.withColumn("winner", F.when(team_wins, F.col("team")).otherwise(F.col("opponent")))
              .withColumn("winner_p", F.when(team_wins, F.col("p")).otherwise(1 - F.col("p"))))

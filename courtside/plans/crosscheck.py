@@ -16,13 +16,13 @@ from courtside.plans.brackets import BRACKET, with_round_numbers
 
 
 def rating_leakage_check(latest_pages: DataFrame, log: DataFrame) -> DataFrame:
-    """Chosen pages fetched on or after their season's first bracket day."""
+    """Chosen pages fetched at or after 00:00 UTC of their season's first bracket day."""
     first = (current_log(log, columns=["division", "season", "game_date", "round_name"])
              .where(F.col("round_name").isNotNull())
              .groupBy("division", "season").agg(F.min("game_date").alias("first_bracket_date")))
     j = latest_pages.join(first, ["division", "season"], "left")
     leak = F.when(F.col("first_bracket_date").isNull(), F.lit(None).cast("boolean")) \
-        .otherwise(F.col("fetched_at") >= F.col("first_bracket_date").cast("timestamp"))
+        .otherwise(F.col("fetched_at") >= F.timestamp_seconds(F.unix_date("first_bracket_date") * 86400))
     return j.select("source", "division", "season", "page_id", "fetched_at", "first_bracket_date", leak.alias("leak"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from courtside.functions.names import normal_form_udf
+from courtside.functions.names import folded_udf, normal_form_udf, with_name_form
 from courtside.functions.text import strip
 from courtside.operators.gamelog import (KEY, current_games, current_log, one_row_per_key, with_contest_key)
 
@@ -212,16 +212,12 @@ def name_variants(log: DataFrame) -> DataFrame:
     return g.where(F.col("k") >= 2).select("normal_form", "spellings", F.col("_u.name").alias("usual"), "occurrences")
 
 
-def _norm_name(c: Column) -> Column:
-    # upper case spells out letters such as the sharp s, which lower case leaves apart from "ss"
-    return F.upper(F.regexp_replace(strip(c), r"(?U)\s+", " "))
-
-
 def mirror_mismatches(log: DataFrame) -> DataFrame:
     """Current rows whose mirrored row is missing, ambiguous or disagrees."""
     cur = current_log(log, columns=["season", "game_date", "team", "opponent", "wins", "team_score",
                                     "opponent_score", "site"]).where(F.col("opponent") != OUTSIDE)
-    cur = cur.withColumn("_nt", _norm_name(F.col("team"))).withColumn("_no", _norm_name(F.col("opponent")))
+    for name, form in (("team", "_nt"), ("opponent", "_no")):
+        cur = with_name_form(cur, name, form, lambda c: folded_udf(F.regexp_replace(strip(F.col(c)), r"(?U)\s+", " ")))
     m = cur.select(F.col("entry_id").alias("m_id"), F.col("game_date").alias("m_date"), F.col("season").alias("m_season"),
                    F.col("_nt").alias("m_nt"), F.col("_no").alias("m_no"), F.col("wins").alias("m_wins"),
                    F.col("team_score").alias("m_ts"), F.col("opponent_score").alias("m_os"), F.col("site").alias("m_site"))

@@ -18,15 +18,16 @@ variants, backtest seasons) is fitted together by
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.functions.names import with_match_key
 from courtside.operators.features import A_VALUES, B_VALUES, FEATURE_NAMES, FEATURES
 from courtside.operators.gamelog import KEY, current_log, one_row_per_key, seeded_draw, with_contest_key
-from courtside.operators.logistic import FittedModel, ModelSpec, c_grid, fit_many, scored_by_model
+from courtside.operators.logistic import FittedModel, ModelSpec, accuracies, c_grid, fit_many
 from courtside.session import cut_lineage
 
 GAME_COLUMNS = ["season", "game_date", "winner", "rows_in_key", "entry_id", "division", "team", "opponent", "wins",
@@ -44,40 +45,51 @@ def bracket_games(log: DataFrame) -> DataFrame:
                                        & (F.col("season") > FIRST_SEASON_AFTER))
 
 
-def build_model_games(log: DataFrame, ratings_a: DataFrame, ratings_b: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def build_model_games(log: DataFrame, ratings_a: DataFrame, ratings_b: DataFrame, seed: int = DEFAULT_SEED,
+                      ignore_case: bool = False) -> DataFrame:
     """Training table: one sampled row per past bracket game, both sides' ratings.
 
     The season filter is applied before sampling (Catalyst cannot push it
     through the per-key aggregate on its own).  Ratings joins are left joins
     on (season, name): a missing rating leaves nulls, and a name with several
-    rating rows yields one row per match, as an SQL join would.
+    rating rows yields one row per match, as an SQL join would.  With
+    ``ignore_case``, names match regardless of case and spaces at their end.
     """
     games = one_row_per_key(bracket_games(log), KEY, pick="random", seed=seed)
-    a = ratings_a.select("season", F.col("team").alias("_name"), *A_VALUES)
-    b = ratings_b.select("season", F.col("team").alias("_name"), *B_VALUES)
+    for name, key in (("team", "_team"), ("opponent", "_opponent")):
+        games = with_match_key(games, name, key, ignore_case)
+    a = with_match_key(ratings_a, "team", "_name", ignore_case).select("season", "_name", *A_VALUES)
+    b = with_match_key(ratings_b, "team", "_name", ignore_case).select("season", "_name", *B_VALUES)
 
     def side(df, prefix, cols):
         return df.select(F.col("season").alias(f"_{prefix}season"), F.col("_name").alias(f"_{prefix}name"),
                          *[F.col(c).alias(f"{prefix}_{c}") for c in cols])
 
     j = games
-    for df, prefix, name_col, cols in [(a, "team", "team", A_VALUES), (a, "opp", "opponent", A_VALUES),
-                                       (b, "team", "team", B_VALUES), (b, "opp", "opponent", B_VALUES)]:
+    for df, prefix, name_col, cols in [(a, "team", "_team", A_VALUES), (a, "opp", "_opponent", A_VALUES),
+                                       (b, "team", "_team", B_VALUES), (b, "opp", "_opponent", B_VALUES)]:
         s = side(df, prefix, cols)
         j = j.join(s, (F.col("season") == F.col(f"_{prefix}season")) & (F.col(name_col) == F.col(f"_{prefix}name")),
                    "left").drop(f"_{prefix}season", f"_{prefix}name")
     return j.select(*MODEL_GAMES_COLUMNS)
 
 
-def audit_unmatched_names(log: DataFrame, ratings_a: DataFrame, ratings_b: DataFrame) -> DataFrame:
-    """(season, name) in past bracket games lacking a rating from a publisher."""
+def bracket_names(log: DataFrame) -> DataFrame:
+    """(season, name, games) of every side of past bracket games, with or without a result."""
     cur = current_log(log, columns=["season", "team", "opponent", "round_name"]).where(
         F.col("round_name").isNotNull() & (F.col("season") > FIRST_SEASON_AFTER))
-    names = (cur.select("season", F.explode(F.array_distinct(F.array("team", "opponent"))).alias("name"))
-             .groupBy("season", "name").agg(F.count(F.lit(1)).alias("games")))
-    a = ratings_a.select("season", F.col("team").alias("name")).distinct().withColumn("_a", F.lit(True))
-    b = ratings_b.select("season", F.col("team").alias("name")).distinct().withColumn("_b", F.lit(True))
-    j = names.join(a, ["season", "name"], "left").join(b, ["season", "name"], "left")
+    return (cur.select("season", F.explode(F.array_distinct(F.array("team", "opponent"))).alias("name"))
+            .groupBy("season", "name").agg(F.count(F.lit(1)).alias("games")))
+
+
+def audit_unmatched_names(log: DataFrame, ratings_a: DataFrame, ratings_b: DataFrame, ignore_case: bool = False) -> DataFrame:
+    """(season, name) in past bracket games lacking a rating from a publisher."""
+    names = with_match_key(bracket_names(log), "name", "_key", ignore_case)
+
+    def rated(ratings: DataFrame, flag: str) -> DataFrame:
+        return with_match_key(ratings, "team", "_key", ignore_case).select("season", "_key").distinct().withColumn(flag, F.lit(True))
+
+    j = names.join(rated(ratings_a, "_a"), ["season", "_key"], "left").join(rated(ratings_b, "_b"), ["season", "_key"], "left")
     out = j.select("season", "name", F.col("_a").isNull().alias("missing_a"), F.col("_b").isNull().alias("missing_b"),
                    "games")
     return out.where(F.col("missing_a") | F.col("missing_b"))
@@ -127,10 +139,11 @@ def split_train_test(model_games: DataFrame, target_season: int | None, seed: in
 
 @dataclass
 class Experiment:
-    """One model selection: the rows it trains on and the features it uses."""
+    """One model selection: the rows it trains on, the features it uses, and whether rows count by ``weight``."""
     name: object
     where: object  # Column selecting the experiment's training rows
-    active: list[bool]
+    active: list[bool] = field(default_factory=lambda: [True] * len(FEATURE_NAMES))
+    weighted: bool = False
 
 
 @dataclass
@@ -156,19 +169,17 @@ def select_and_fit(rows: DataFrame, experiments: list[Experiment], cs: list[floa
         for ci, c in enumerate(cs):
             for f in range(1, folds + 1):
                 mid = e * 1000 + ci * folds + (f - 1)
-                specs[mid] = ModelSpec(c, exp.active)
+                specs[mid] = ModelSpec(c, exp.active, exp.weighted)
                 train_ids.append(F.when(exp.where & (F.col("fold") != f), F.lit(mid)))
                 eval_ids.append(F.when(exp.where & (F.col("fold") == f), F.lit(mid)))
     # the fitting loop plans one small job per iteration: start it from a
     # checkpoint, not from the long lineage that built the rows
-    rows = cut_lineage(rows.select(*FEATURE_NAMES, "label", "fold",
+    weight = ["weight"] if any(exp.weighted for exp in experiments) else []
+    rows = cut_lineage(rows.select(*FEATURE_NAMES, "label", "fold", *weight,
                                    F.filter(F.array(*train_ids), lambda x: x.isNotNull()).alias("_train"),
                                    F.filter(F.array(*eval_ids), lambda x: x.isNotNull()).alias("_eval")))
-    fitted = fit_many(rows, FEATURE_NAMES, "label", "_train", specs)
-    ev = scored_by_model(rows, FEATURE_NAMES, "_eval", fitted)
-    acc = ev.groupBy("_mid").agg(F.count(F.lit(1)).alias("n"),
-                                 F.avg(((F.col("_z") > 0).cast("int") == F.col("label")).cast("double")).alias("acc"))
-    accs = {r["_mid"]: (r["n"], r["acc"]) for r in acc.collect()}
+    fitted = fit_many(rows, FEATURE_NAMES, "label", "_train", specs, weight_col="weight")
+    accs = accuracies(rows, FEATURE_NAMES, "label", "_eval", fitted, "weight", {m for m, spec in specs.items() if spec.weighted})
     chosen, grids = {}, {}
     for e, exp in enumerate(experiments):
         grid, best = [], None
@@ -183,7 +194,7 @@ def select_and_fit(rows: DataFrame, experiments: list[Experiment], cs: list[floa
                 best = (c, mean)
         chosen[e] = best[0]
         grids[e] = grid
-    refit_specs = {e: ModelSpec(chosen[e], exp.active) for e, exp in enumerate(experiments)}
+    refit_specs = {e: ModelSpec(chosen[e], exp.active, exp.weighted) for e, exp in enumerate(experiments)}
     all_ids = [F.when(exp.where, F.lit(e)) for e, exp in enumerate(experiments)]
     # warm start for each refit: the mean of its chosen C's fold models
     init, fold_models = {}, {}
@@ -201,16 +212,17 @@ def fit_experiments(rows: DataFrame, experiments: list[Experiment], cs: list[flo
                     folds: int = 3) -> dict[int, Selection]:
     """Select C by cross-validation and refit, for every experiment."""
     sel = select_and_fit(rows, experiments, cs, folds)
-    r = cut_lineage(rows.select(*FEATURE_NAMES, "label",
+    weight = ["weight"] if any(exp.weighted for exp in experiments) else []
+    r = cut_lineage(rows.select(*FEATURE_NAMES, "label", *weight,
                                 F.filter(F.array(*sel["_ids"]), lambda x: x.isNotNull()).alias("_train")))
-    fitted = fit_many(r, FEATURE_NAMES, "label", "_train", sel["_specs"], init=sel["_init"])
+    fitted = fit_many(r, FEATURE_NAMES, "label", "_train", sel["_specs"], init=sel["_init"], weight_col="weight")
     return {e: Selection(experiments[e].name, sel["_chosen"][e], fitted[e], sel["_grids"][e], sel["_folds"][e])
             for e in range(len(experiments))}
 
 
 def fit_win_model(rows: DataFrame, cs: list[float] | None = None) -> Selection:
     """The model of ``train_win_model``: training split, all features."""
-    exp = Experiment("all", F.col("is_train"), [True] * len(FEATURE_NAMES))
+    exp = Experiment("all", F.col("is_train"))
     return fit_experiments(rows, [exp], cs)[0]
 
 

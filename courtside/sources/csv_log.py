@@ -14,6 +14,7 @@ import csv
 import io
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.sources.tables import GAME_LOG, conform
@@ -37,7 +38,11 @@ def normalize_header(names: list[str]) -> list[str]:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType = GAME_LOG) -> DataFrame:
-    """Read a headed CSV export with ``schema``'s types, in ``schema``'s column order."""
+    """Read a headed CSV export with ``schema``'s types, in ``schema``'s column order.
+
+    Every value is parsed once before this returns, so that a value which does
+    not fit its type stops the job here, whatever columns are used later.
+    """
     first = spark.read.text(path).limit(1).collect()
     if not first:
         return spark.createDataFrame([], schema)
@@ -52,4 +57,5 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType = GAME_
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("nullValue", "").option("dateFormat", DATE_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT)
           .csv(path))
+    df.agg(F.bit_xor(F.xxhash64(*df.columns))).collect()
     return conform(df, schema)
