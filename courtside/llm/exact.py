@@ -20,6 +20,7 @@ STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+MARKS = ("keep_id", "group_size", "kept", "text_sha256")
 ARRIVAL = "digest string, n_bytes long, entry struct<id: long, file: string, row: long>"
 
 
@@ -70,8 +71,8 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Texts are equal when all their bytes are; null counts as empty.  Of equal
     texts the row with the largest id stays; among rows with that id, or without
     any id, the one that lies last in the files.  ``docs`` may hold no row, and
-    any further columns save these four.  Different texts with one digest stop
-    the job.
+    any further columns; those named like a result give way to it.  Different
+    texts with one digest stop the job.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -87,7 +88,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     alike = F.when(text == F.col("_keeper_text"), F.col("keeper")).otherwise(F.raise_error(F.lit("different texts share a SHA-256 digest")))
     stays = F.when(F.col("_copies").isNull(), F.col("_entry")).otherwise(alike)
     return (met.withColumn("_stays", stays)
-            .select(*(F.col(c) for c in docs.columns), F.col("_stays.id").alias("keep_id"), F.coalesce("_copies", F.lit(1)).cast("long").alias("group_size"),
+            .select(*(F.col(c) for c in docs.columns if c not in MARKS), F.col("_stays.id").alias("keep_id"), F.coalesce("_copies", F.lit(1)).cast("long").alias("group_size"),
                     (F.col("_stays") == F.col("_entry")).alias("kept"), "text_sha256"))
 
 

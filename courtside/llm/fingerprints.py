@@ -62,17 +62,39 @@ def printed(fingerprint: str) -> Column:
     return F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(F.lit(2**32 - 1))), 8, "0")), "")
 
 
+def shared_passages(pairs: DataFrame, texts: DataFrame, least: int = 2) -> DataFrame:
+    """Where the texts of each pair (a, b) agree: a, b, a_from, a_to, b_from, b_to and n_anchors.
+
+    ``texts`` has doc_id and text.  Anchors are matched by hash and grouped by how
+    far apart they lie in the two texts, so a passage that moved is found where
+    it went.  Places count pieces (words, long ones in parts) from 0, ends
+    included.  Of an anchor that a text repeats, the first place counts.  Matches of fewer
+    than ``least`` anchors are left out; null and empty texts share nothing.
+    """
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    anchors = with_anchors(texts.join(ids, "doc_id", "left_semi"), "text", "_anchors").select("doc_id", F.explode("_anchors").alias("_anchor"))
+    places = cut_lineage(anchors.groupBy("doc_id", F.shiftright("_anchor", 32).alias("hash")).agg(
+        F.min(F.col("_anchor").bitwiseAND(F.lit(2**32 - 1))).alias("at")))
+    a, b = (places.select(F.col("doc_id").alias(n), "hash", F.col("at").alias(f"{n}_at")) for n in "ab")
+    met = pairs.select("a", "b").distinct().join(a, "a").join(b, ["b", "hash"])
+    return (met.groupBy("a", "b", (F.col("b_at") - F.col("a_at")).alias("_moved"))
+            .agg(*(f(f"{n}_at").alias(f"{n}_{end}") for n in "ab" for end, f in (("from", F.min), ("to", F.max))), F.count("*").alias("n_anchors"))
+            .where(F.col("n_anchors") >= least)
+            .select("a", "b", "a_from", (F.col("a_to") + RUN - 1).alias("a_to"), "b_from", (F.col("b_to") + RUN - 1).alias("b_to"), "n_anchors"))
+
+
 def compare_versions(rows: DataFrame) -> DataFrame:
     """Compare each text with its edited version and with the text of another document.
 
-    ``rows`` has doc_id, text, edited and next_id.  Null texts count as empty.
-    Without a document of the id ``next_id``, ``near_next`` is null.
+    ``rows`` has doc_id, text, edited and next_id.  Null texts count as empty,
+    and every row gives one, also repeated ones and those without an id.  Without
+    a document of the id ``next_id``, ``near_next`` is null; of several one counts.
     """
     both = with_fingerprint(with_fingerprint(rows, "text", "_own"), "edited", "_edited")
     marked = cut_lineage(both.select(
         "doc_id", "next_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
         F.sha2(F.coalesce("edited", F.lit("")).cast("binary"), 256).alias("edited_sha256"), "_own", "_edited"))
-    other = marked.select(F.col("doc_id").alias("next_id"), F.col("_own").alias("_next"))
+    other = marked.select(F.col("doc_id").alias("next_id"), F.col("_own").alias("_next")).dropDuplicates(["next_id"])
     return marked.join(other, "next_id", "left").select(
         "doc_id", "n_chars", "edited_sha256", printed("_own").alias("fingerprint"), printed("_edited").alias("edited_fingerprint"),
         likeness("_own", "_edited").alias("near_edited"), F.when(F.col("_next").isNotNull(), likeness("_own", "_next")).alias("near_next"))

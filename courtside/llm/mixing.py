@@ -17,6 +17,7 @@ from courtside.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKET_BITS = 12
+MARKS = ("size", "source_size", "target", "repeats")
 
 
 def n_words(text: Column) -> Column:
@@ -91,7 +92,7 @@ def mix_sources(docs: DataFrame, weigh, max_epochs: float = 3, seed: int = 1, id
     mixture is as large as all documents together, or as the caps allow.  Null
     is a source of its own; null texts have no words.  Equal rows are repeated
     alike, and the same rows give the same mixture on any partitioning.  An
-    empty table gives an empty one.
+    empty table gives an empty one.  Columns named like a result give way to it.
     """
     marks = {"size": n_words(F.col(text_col)), "draw": draw(seed, id_col, text_col)}
     sizes = cut_lineage(docs.select(F.col(source_col).alias("source"), *(c.alias(n) for n, c in marks.items())))
@@ -102,7 +103,7 @@ def mix_sources(docs: DataFrame, weigh, max_epochs: float = 3, seed: int = 1, id
     own = docs.select(*(F.col(c) for c in docs.columns), F.struct(*(c.alias(n) for n, c in marks.items())).alias("_own"))
     again = (F.col("_own.draw") <= F.col("_plan.last_draw")) | (F.col("_own.draw") == F.col("_plan.top_up"))
     return (own.join(plan, F.col(source_col).eqNullSafe(F.col("_plan.source")))
-            .select(*(F.col(c) for c in docs.columns), F.col("_own.size").alias("size"), "_plan.source_size", "_plan.target",
+            .select(*(F.col(c) for c in docs.columns if c not in MARKS), F.col("_own.size").alias("size"), "_plan.source_size", "_plan.target",
                     (F.col("_plan.whole") + again.cast("long")).alias("repeats")))
 
 

@@ -3,7 +3,7 @@
 Two generative models of hashed word n-grams, one of target texts and one of
 all texts, give every document the ratio of its likelihoods.  Documents are
 drawn without replacement in proportion to that ratio: each gets a seeded
-Gumbel draw added to its log ratio, and the largest sums are taken.
+Gumbel draw added to its log ratio, and the top k of the sums are taken.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.llm.ordering import with_rank
 from courtside.llm.words import Words, slices
 
 BUCKETS = 1 << 16
@@ -68,15 +69,17 @@ def gumbel(seed: int, *columns: str) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def resample(docs: DataFrame, labels: DataFrame, hold: float = 0.995, seed: int = 1, targets: int = TARGETS,
+def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, hold: float = 0.995, seed: int = 1, targets: int = TARGETS,
              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row of ``docs`` with ``log_ratio``, ``draw`` (log ratio plus Gumbel draw) and ``sampled``.
 
     ``labels`` has the id column and ``quality`` (1: target).  The target model
     is fitted on two thirds of at most ``targets`` labelled documents, the raw
-    model on all.  The sample is the top of the draws, as large as needed to hold
-    the share ``hold`` of the targets not fitted on.  Null and empty texts have a log ratio of 0.
-    Without targets everything is sampled.
+    model on all.  The sample is the top ``k`` of the draws, or as many as are
+    needed to hold the share ``hold`` of the targets not fitted on.  Null texts
+    and those without words have a log ratio of 0 and are never sampled; without
+    targets, all others are.  Equal rows are drawn alike.  Columns named like a
+    result give way to it.
     """
     good = labels.where("quality = 1").select(id_col).distinct().orderBy(F.xxhash64(F.lit(seed), id_col)).limit(targets)
     good = labels.sparkSession.createDataFrame(good.toPandas(), good.schema)
@@ -92,8 +95,14 @@ def resample(docs: DataFrame, labels: DataFrame, hold: float = 0.995, seed: int
         return pa.array(out)
 
     scored = docs.withColumn("log_ratio", ratio(text_col)).withColumn("draw", F.col("log_ratio") + gumbel(seed, id_col, text_col))
+    worded = F.coalesce(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    if k is not None:
+        places = with_rank(scored.where(worded).select(id_col, "draw").distinct(), [F.desc("draw"), F.col(id_col)], "_place")
+        taken = places.where(F.col("_place") < k).select(F.struct(id_col, "draw").alias("_top"), F.lit(True).alias("_taken"))
+        marked = scored.join(taken, F.struct(id_col, "draw").eqNullSafe(F.col("_top")), "left")
+        return marked.withColumn("sampled", worded & F.coalesce("_taken", F.lit(False))).drop("_top", "_taken")
     floor = scored.join(F.broadcast(good.where(apart)), id_col).agg(F.percentile_approx("draw", 1 - hold, 10_000)).first()[0]
-    return scored.withColumn("sampled", F.col("draw") >= F.lit(float("-inf") if floor is None else floor))
+    return scored.withColumn("sampled", worded & (F.col("draw") >= F.lit(float("-inf") if floor is None else floor)))
 
 
 def quality_sample(spark: SparkSession, tables: str) -> DataFrame:
