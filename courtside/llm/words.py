@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def mix(h: np.ndarray) -> np.ndarray:
