@@ -22,6 +22,8 @@ from courtside.llm.tokens import column_encoder, default_tokenizer
 from courtside.llm.words import slices
 from courtside.session import fresh_dir
 
+#: Texts encoded together; the more there are, the more words are looked up once.
+SLICE_BYTES = 4_000_000
 LAYOUT = {
     "parquet.enable.dictionary": "true", "parquet.dictionary.page.size": str(2 << 20), "parquet.block.size": str(32 << 20),
     "parquet.page.size": str(256 << 10), "parquet.page.row.count.limit": "500", "compression": "zstd",
@@ -34,7 +36,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = column_encoder(tokenizer)
         for batch in batches:
-            for at, texts in slices(batch.column(1)):
+            for at, texts in slices(batch.column(1), SLICE_BYTES):
                 ids, offsets = encoder.encode(texts, end_id)
                 lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), pa.array(np.diff(offsets)), lists], ["doc_id", "n_tokens", "ids"])
