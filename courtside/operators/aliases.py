@@ -45,18 +45,21 @@ def alias_chains(aliases: DataFrame) -> DataFrame:
     """Alias rows whose target is itself the alias of another row of the same source.
 
     ``next`` lists the second alias's targets; ``cycle`` is true when following
-    aliases from the row's own target leads back to its alias.  Cycle detection follows
-    the alias graph by repeated joins of reachable pairs (path doubling), which
-    needs about log2(longest chain) rounds, each a join of the reachable set.
+    aliases from the row's own target leads back to its alias.  Aliases that lead
+    nowhere, or that nothing leads to, can't be on a circle and are dropped over
+    and over; only within what is left are reachable pairs joined (path doubling).
     """
     rows = aliases.select("source", "alias", "canonical").distinct()
     targets = alias_targets(rows).select("source", F.col("alias").alias("canonical"), F.col("targets").alias("next"))
     chained = rows.join(targets, ["source", "canonical"]).where((F.col("alias") != F.col("canonical")) | (F.size("next") > 1))
 
     edges = rows.select("source", F.col("alias").alias("src"), F.col("canonical").alias("dst"))
-    # only aliases that lead somewhere matter for cycles
-    reach = edges.join(edges.select("source", F.col("src").alias("dst")).distinct(), ["source", "dst"], "left_semi")
-    reach = reach.distinct()
+    reach = cut_lineage(edges.distinct())
+    left, before = reach.count(), None
+    while left and left != before:
+        begins, ends = reach.select("source", F.col("src").alias("dst")), reach.select("source", F.col("dst").alias("src"))
+        reach = cut_lineage(reach.join(begins, ["source", "dst"], "left_semi").join(ends, ["source", "src"], "left_semi").select("source", "src", "dst"))
+        left, before = reach.count(), left
     while True:
         step = (reach.alias("a").join(reach.alias("b"),
                                       (F.col("a.source") == F.col("b.source")) & (F.col("a.dst") == F.col("b.src")))

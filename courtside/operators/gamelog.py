@@ -93,8 +93,3 @@ def current_games(log: DataFrame, columns: list[str] | None = None) -> DataFrame
     """Current rows with a known result, each with its contest key."""
     cols = None if columns is None else list(dict.fromkeys([*columns, "team", "opponent", "wins", "game_date", "season"]))
     return with_contest_key(current_log(log, columns=cols)).where(F.col("wins").isNotNull())
-
-
-def games_one_per_key_smallest(log: DataFrame) -> DataFrame:
-    """One current decided row per contest key, the one with the smallest entry_id."""
-    return one_row_per_key(current_games(log), KEY, pick="smallest", count_as=None)

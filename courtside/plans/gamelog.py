@@ -158,15 +158,17 @@ def site_margin(log: DataFrame) -> DataFrame:
 def game_log_profile(log: DataFrame) -> DataFrame:
     """Nulls and distinct values per column, with table-level repeat counts.
 
-    The columns are unpivoted into (column, value) pairs, so one distinct
-    and one count cover every column; values compare as exact text.
+    Rows and nulls are counted in one plain aggregate.  For the distinct values,
+    which compare as exact text, the columns are unpivoted into (column, value)
+    pairs, so one distinct covers every column.
     """
     cols = log.columns
     long = log.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
     ])).alias("p")).select("p.*")
-    per_col = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("rows"),
-                                               F.count(F.when(F.col("value").isNull(), 1)).alias("nulls"))
+    counts = log.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+    per_col = counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"), F.col(c).alias("nulls")) for c in cols]))).where("rows > 0")
     distinct = (long.where(F.col("value").isNotNull()).distinct()
                 .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct")))
     # one shuffle on entry_id serves both the whole-row distinct and the

@@ -1,4 +1,4 @@
-"""Stored tables: replace, append by partition, and read back.
+"""Stored tables: replace whole or by partition, and read back.
 
 Tables are Parquet folders under a root the caller passes in.  Replacing a
 table overwrites its folder, so a rerun after a failure rebuilds it from
@@ -21,6 +21,9 @@ def replace_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     later steps read the written files instead of recomputing ``df``.
     """
     path = table_dir(root, name)
+    if partition_by:
+        # rows of one partition come together, in as many files as its size calls for
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -28,11 +31,6 @@ def replace_table(df: DataFrame, root: str, name: str, partition_by: list[str] |
     return read_table(df.sparkSession, root, name, like=df)
 
 
-def append_partitions(df: DataFrame, root: str, name: str, partition_by: list[str]) -> None:
-    """Add rows to table ``name``, creating it on first use."""
-    df.write.mode("append").partitionBy(*partition_by).parquet(table_dir(root, name))
-
-
 def overwrite_partitions(df: DataFrame, root: str, name: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df`` (dynamic overwrite).
 

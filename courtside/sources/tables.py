@@ -105,7 +105,3 @@ def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
             raise MissingInputError(f"input table {name!r} not found at {path}") from exc
         raise
     return conform(raw, schema)
-
-
-def load_all(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
-    return [load(spark, base_dir, n) for n in names]
