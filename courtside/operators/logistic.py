@@ -125,7 +125,8 @@ def fit_many(rows: DataFrame, features: list[str], label: str, models_col: str,
 
     Damped Newton: a full step is taken when it lowers the objective,
     otherwise the step is halved from the last accepted point.  A model stops
-    when its step is below ``tol`` relative to its weights.  Rows should be
+    when its step is below ``tol`` relative to its weights, or can no longer lower
+    the objective.  Rows should be
     cached or checkpointed by the caller; each iteration reads them once for
     all models still running.  ``init`` gives starting points (intercept
     first) by model id.  For models with ``weighted`` set, a row counts as often
@@ -178,7 +179,8 @@ def fit_many(rows: DataFrame, features: list[str], label: str, models_col: str,
                 step = np.linalg.lstsq(hess, grad, rcond=None)[0]
             best[m] = (obj, point.copy(), step)
             alpha[m] = 1.0
-            if np.max(np.abs(step)) <= tol * max(1.0, float(np.max(np.abs(point)))):
+            # a step that can't lower the objective by more than its rounding error is the last one, too
+            if np.max(np.abs(step)) <= tol * max(1.0, float(np.max(np.abs(point)))) or grad @ step <= 1e-12 * max(1.0, obj):
                 final = point - step
                 done[m] = _finish(spec, final, n, iters[m], obj, k)
                 continue
