@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators import aliases as A
 from courtside.operators.gamelog import current_log
+from courtside.plans import as_known as K
 from courtside.plans import bracket_odds as O
 from courtside.plans import brackets as B
 from courtside.plans import crosscheck as X
@@ -22,6 +23,8 @@ from courtside.plans import name_help as N
 from courtside.plans import ratings as R
 from courtside.plans import training as TR
 from courtside.plans import variants as V
+from courtside.plans import record_match as M
+from courtside.plans import title_odds as TO
 from courtside.plans.power import power_ratings as rate_by_margin
 from courtside.session import cut_lineage, store_root
 from courtside.sources.fetch import fetch_from_archive, page_manifest
@@ -255,14 +258,19 @@ def describe_bracket_results(spark, d):
 
 
 
-def model_games(spark, d) -> DataFrame:
+def model_games(spark, d, match_records: bool = False) -> DataFrame:
+    """The training table; with ``match_records``, teams matched by their won-lost records count as aliases."""
     ra, rb = _ratings(spark, d)
-    return TR.build_model_games(_log(spark, d), ra, rb)
+    log = _log(spark, d)
+    if match_records:
+        matches = cut_lineage(M.match_names_by_record(log, ra, rb))
+        ra, rb = M.with_matched_names(ra, matches, "A"), M.with_matched_names(rb, matches, "B")
+    return TR.build_model_games(log, ra, rb)
 
 
-def build_model_games(spark, d):
+def build_model_games(spark, d, match_records: bool = False):
     """Training table of past bracket games; replaces the stored table."""
-    return replace_table(model_games(spark, d), store_root(spark, d), "model_games", ["season"])
+    return replace_table(model_games(spark, d, match_records), store_root(spark, d), "model_games", ["season"])
 
 
 def audit_unmatched_names(spark, d):
@@ -345,6 +353,12 @@ def rolling_season_backtest(spark, d):
     return E.rolling_season_backtest(rows)
 
 
+def backtest_as_known(spark, d):
+    """The season backtest with what was known at the time, next to the one with hindsight."""
+    pages, aliases = _t(spark, d, "rating_pages", "name_aliases")
+    return K.backtest_as_known(_log(spark, d), pages, aliases)
+
+
 def bracket_pick_diff(spark, d, target: int | None = None):
     """First-round picks of the target season that change between the fixed prior weights and a model fitted on the seasons before."""
     t = target_season(spark, d) if target is None else target
@@ -441,6 +455,11 @@ def best_pool_bracket(spark, d):
     return O.best_pool_bracket(O.slot_win_probabilities(*_bracket_inputs(spark, d)))
 
 
+def title_odds_by_day(spark, d):
+    """Every entrant's chance of the title, as results replace the model's predictions day by day."""
+    return TO.title_odds_by_day(_log(spark, d), *_bracket_inputs(spark, d))
+
+
 # ---------------------------------------------------------------- names and ratings without pages
 
 def power_ratings(spark, d):
@@ -453,6 +472,11 @@ def alias_suggestions(spark, d):
     return N.alias_suggestions(TR.audit_unmatched_names(_log(spark, d), ra, rb), ra, rb)
 
 
+def match_names_by_record(spark, d):
+    """Unrated log names with the publishers' teams that have the same records."""
+    return M.match_names_by_record(_log(spark, d), *_ratings(spark, d))
+
+
 def name_rule_gain(spark, d):
     return N.name_rule_gain(_log(spark, d), *_ratings(spark, d))
 

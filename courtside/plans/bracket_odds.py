@@ -50,7 +50,8 @@ def entrant_scores(matchups, entrants, ratings_a, ratings_b, weights, intercept)
     return slots, cut_lineage(first)
 
 
-def _p(s_team, s_opp, intercept):
+def win_chance(s_team, s_opp, intercept):
+    """Chance that the team side wins, from both sides' scores."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(float(intercept)) + s_team - s_opp)))
 
 
@@ -64,7 +65,7 @@ def slot_win_probabilities(matchups, entrants, ratings_a, ratings_b, weights=Non
     weights = DEFAULT_WEIGHTS if weights is None else weights
     intercept = DEFAULT_INTERCEPT if intercept is None else intercept
     slots, first = entrant_scores(matchups, entrants, ratings_a, ratings_b, weights, intercept)
-    p = _p(F.col("s_team"), F.col("s_opp"), intercept)
+    p = win_chance(F.col("s_team"), F.col("s_opp"), intercept)
     state = first.select(*BRACKET, "matchup_id", F.explode(F.array(
         F.struct(F.col("team").alias("name"), F.col("s_team").alias("s"), p.alias("prob")),
         F.struct(F.col("opponent").alias("name"), F.col("s_opp").alias("s"), (1 - p).alias("prob")),
@@ -78,7 +79,7 @@ def slot_win_probabilities(matchups, entrants, ratings_a, ratings_b, weights=Non
                                                             F.col("s").alias("t_s"), F.col("prob").alias("t_prob"))
         o = nxt.where(F.col("matchup_id") % 2 == 0).select(*BRACKET, "slot", F.col("name").alias("o_name"),
                                                             F.col("s").alias("o_s"), F.col("prob").alias("o_prob"))
-        pairs = t.join(o, [*BRACKET, "slot"]).withColumn("pw", _p(F.col("t_s"), F.col("o_s"), intercept))
+        pairs = t.join(o, [*BRACKET, "slot"]).withColumn("pw", win_chance(F.col("t_s"), F.col("o_s"), intercept))
         tw = pairs.groupBy(*BRACKET, "slot", "t_name", "t_s", "t_prob").agg(
             F.sum(F.col("o_prob") * F.col("pw")).alias("_x")).select(
             *BRACKET, F.col("slot").alias("matchup_id"), F.col("t_name").alias("name"), F.col("t_s").alias("s"),

@@ -56,22 +56,30 @@ def build_model_games(log: DataFrame, ratings_a: DataFrame, ratings_b: DataFrame
     ``ignore_case``, names match regardless of case and spaces at their end.
     """
     games = one_row_per_key(bracket_games(log), KEY, pick="random", seed=seed)
+    return attach_ratings(games, ratings_a, ratings_b, ignore_case).select(*MODEL_GAMES_COLUMNS)
+
+
+def attach_ratings(games: DataFrame, ratings_a: DataFrame, ratings_b: DataFrame, ignore_case: bool = False, as_of: str | None = None) -> DataFrame:
+    """Add both sides' ratings of both publishers to games, by left joins on season and name.
+
+    With ``as_of``, a column of ``games``, only ratings count whose array column
+    ``in_use`` holds its value.
+    """
     for name, key in (("team", "_team"), ("opponent", "_opponent")):
         games = with_match_key(games, name, key, ignore_case)
-    a = with_match_key(ratings_a, "team", "_name", ignore_case).select("season", "_name", *A_VALUES)
-    b = with_match_key(ratings_b, "team", "_name", ignore_case).select("season", "_name", *B_VALUES)
-
-    def side(df, prefix, cols):
-        return df.select(F.col("season").alias(f"_{prefix}season"), F.col("_name").alias(f"_{prefix}name"),
-                         *[F.col(c).alias(f"{prefix}_{c}") for c in cols])
+    in_use = [] if as_of is None else ["in_use"]
+    a = with_match_key(ratings_a, "team", "_name", ignore_case).select("season", "_name", *in_use, *A_VALUES)
+    b = with_match_key(ratings_b, "team", "_name", ignore_case).select("season", "_name", *in_use, *B_VALUES)
 
     j = games
     for df, prefix, name_col, cols in [(a, "team", "_team", A_VALUES), (a, "opp", "_opponent", A_VALUES),
                                        (b, "team", "_team", B_VALUES), (b, "opp", "_opponent", B_VALUES)]:
-        s = side(df, prefix, cols)
-        j = j.join(s, (F.col("season") == F.col(f"_{prefix}season")) & (F.col(name_col) == F.col(f"_{prefix}name")),
-                   "left").drop(f"_{prefix}season", f"_{prefix}name")
-    return j.select(*MODEL_GAMES_COLUMNS)
+        s = df.select(F.col("season").alias("_season"), "_name", *in_use, *[F.col(c).alias(f"{prefix}_{c}") for c in cols])
+        same = (F.col("season") == F.col("_season")) & (F.col(name_col) == F.col("_name"))
+        if as_of is not None:
+            same = same & F.array_contains("in_use", F.col(as_of))
+        j = j.join(s, same, "left").drop("_season", "_name", "in_use")
+    return j.drop("_team", "_opponent")
 
 
 def bracket_names(log: DataFrame) -> DataFrame:
@@ -107,8 +115,8 @@ def audit_summary(model_games: DataFrame, unmatched: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- features and split
 
-def feature_frame(model_games: DataFrame) -> DataFrame:
-    """Contest key, label and the eleven differences, as doubles, in model order."""
+def feature_frame(model_games: DataFrame, *keep: str) -> DataFrame:
+    """Contest key, label and the eleven differences, as doubles, in model order; columns in ``keep`` stay."""
     diffs = {
         "RPI": F.col("rpi") - F.col("opponent_rpi"),
         "Seed": F.col("seed") - F.col("opponent_seed"),
@@ -116,14 +124,14 @@ def feature_frame(model_games: DataFrame) -> DataFrame:
     for name, v, _ in FEATURES:
         if name not in diffs:
             diffs[name] = F.col(f"team_{v}") - F.col(f"opp_{v}")
-    return model_games.select(*KEY, "division", F.col("wins").alias("label"),
+    return model_games.select(*KEY, "division", *keep, F.col("wins").alias("label"),
                               *[diffs[n].cast("double").alias(n) for n in FEATURE_NAMES])
 
 
 def training_rows(model_games: DataFrame, target_season: int | None, seed: int = DEFAULT_SEED,
-                  train_share: float = 0.75) -> DataFrame:
+                  train_share: float = 0.75, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows before the target season with every feature present, with split and fold."""
-    f = feature_frame(model_games)
+    f = feature_frame(model_games, *keep)
     if target_season is not None:
         f = f.where(F.col("season") < target_season)
     f = f.dropna(subset=FEATURE_NAMES)

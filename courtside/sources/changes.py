@@ -43,9 +43,9 @@ def write_change(rows: DataFrame, table: str, version: int) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def compact(spark: SparkSession, table: str, schema: StructType, reduce: Callable[[DataFrame], DataFrame]) -> None:
-    """Write the table as it stands now as a new base; ``reduce`` leaves out replaced rows."""
-    version = last_change(spark, table)
+def compact(spark: SparkSession, table: str, schema: StructType, reduce: Callable[[DataFrame], DataFrame], version: int | None = None) -> None:
+    """Write the table as it stands after batch ``version`` (default: the newest) as a new base; ``reduce`` leaves out replaced rows."""
+    version = last_change(spark, table) if version is None else version
     if version and version not in committed_versions(spark, f"{table}/base"):
         reduce(read_changes(spark, table, schema, version)).write.mode("overwrite").parquet(snapshot_path(f"{table}/base", version))
 
