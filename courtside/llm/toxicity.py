@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.words import Words, slices
+from courtside.operators.logistic import UnfinishedFit
 
 #: Names of groups that stand in the same place of a sentence, by kind.
 GROUPS = (
@@ -75,6 +76,7 @@ def fit(x: np.ndarray, y: np.ndarray, times: np.ndarray, differences: np.ndarray
 
     Minimises the mean log loss, plus half of ``ridge`` times the squared weights over the
     number of rows, plus ``fairness`` times the mean squared score difference.
+    Raises :class:`UnfinishedFit` if the weights still move after ``steps`` steps.
     """
     x = np.column_stack([x, np.ones(len(x))]).astype(float)
     differences = np.column_stack([differences, np.zeros(len(differences))]).astype(float)
@@ -86,8 +88,8 @@ def fit(x: np.ndarray, y: np.ndarray, times: np.ndarray, differences: np.ndarray
         step = np.linalg.solve((x * (times * p * (1 - p))[:, None]).T @ x / times.sum() + fixed, gradient)
         w -= step * min(1, 5 / max(np.abs(step).max(), 1e-9))
         if np.abs(step).max() < 1e-6:
-            break
-    return w
+            return w
+    raise UnfinishedFit(f"the toxicity model still moves by {np.abs(step).max():.2g} after {steps} steps")
 
 
 def train(docs: DataFrame, labels: DataFrame, groups: tuple[tuple[str, ...], ...] = GROUPS, fairness: float = 1.0,
