@@ -71,6 +71,13 @@ def labelled_features(labelled: DataFrame, groups: tuple[tuple[str, ...], ...])
     return labelled.mapInArrow(extract, "doc long, toxic int, swapped boolean, hashes array<long>")
 
 
+def blocks(x: np.ndarray, last: float, rows: int = 1000) -> Iterator[tuple[slice, np.ndarray]]:
+    """Some rows at a time as floats, with a last column of ``last``, so that the whole matrix can stay in small integers."""
+    for at in range(0, len(x), rows):
+        part = x[at:at + rows].astype(float)
+        yield slice(at, at + rows), np.column_stack([part, np.full(len(part), last)])
+
+
 def fit(x: np.ndarray, y: np.ndarray, times: np.ndarray, differences: np.ndarray, fairness: float, ridge: float = 0.2, steps: int = 60) -> np.ndarray:
     """Weights (the last is the intercept) of a logistic model by Newton's method; row i of ``x`` stands for ``times[i]`` rows.
 
@@ -78,14 +85,18 @@ def fit(x: np.ndarray, y: np.ndarray, times: np.ndarray, differences: np.ndarray
     number of rows, plus ``fairness`` times the mean squared score difference.
     Raises :class:`UnfinishedFit` if the weights still move after ``steps`` steps.
     """
-    x = np.column_stack([x, np.ones(len(x))]).astype(float)
-    differences = np.column_stack([differences, np.zeros(len(differences))]).astype(float)
-    fixed = np.eye(x.shape[1]) * ridge / times.sum() + 2 * fairness * differences.T @ differences / max(len(differences), 1)
-    w = np.zeros(x.shape[1])
+    size = x.shape[1] + 1
+    fixed = np.eye(size) * ridge / times.sum()
+    for _, part in blocks(differences, 0):
+        fixed += 2 * fairness * part.T @ part / len(differences)
+    w = np.zeros(size)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        gradient = x.T @ (times * (p - y)) / times.sum() + fixed @ w
-        step = np.linalg.solve((x * (times * p * (1 - p))[:, None]).T @ x / times.sum() + fixed, gradient)
+        gradient, curvature = fixed @ w, fixed.copy()
+        for at, part in blocks(x, 1):
+            p = 1 / (1 + np.exp(-np.clip(part @ w, -30, 30)))
+            gradient += part.T @ (times[at] * (p - y[at])) / times.sum()
+            curvature += (part * (times[at] * p * (1 - p))[:, None]).T @ part / times.sum()
+        step = np.linalg.solve(curvature, gradient)
         w -= step * min(1, 5 / max(np.abs(step).max(), 1e-9))
         if np.abs(step).max() < 1e-6:
             return w
@@ -122,10 +133,10 @@ def train(docs: DataFrame, labels: DataFrame, groups: tuple[tuple[str, ...], ...
     places = [np.searchsorted(vocabulary, np.sort(h)) for h in held["hashes"]]
     copies = held["swapped"].to_numpy(bool)
     rows_of = Counter((t, tuple(h)) for t, h, copy in zip(held["toxic"], places, copies, strict=True) if not copy)
-    x = np.zeros((len(rows_of), len(vocabulary)))
+    x = np.zeros((len(rows_of), len(vocabulary)), np.int8)
     for i, (_, h) in enumerate(rows_of):
         x[i, list(h)] = 1
-    differences = np.zeros((copies.sum(), len(vocabulary)))
+    differences = np.zeros((copies.sum(), len(vocabulary)), np.int8)
     for i, at in enumerate(np.flatnonzero(copies)):
         differences[i, places[at]] += 1
         differences[i, places[at - 1]] -= 1
