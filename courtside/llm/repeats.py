@@ -8,6 +8,10 @@ found by hash; of the stretches that differ but have an anchor's k-mer in
 common, the suffixes from the anchor are sorted (multikey quicksort to a shallow
 depth, blind tries for what still has a long prefix in common), and how far
 neighbours agree on both sides tells which windows are repeated.
+
+A passage that very many documents embed in different surroundings has as many
+different stretches around the anchors at its edges.  These are not sorted in one
+place: each is taken apart into the hashes of its windows, which Spark counts.
 """
 
 from __future__ import annotations
@@ -16,7 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.llm.words import BASE, INVERSE, mix, slices, text_bytes
@@ -25,6 +30,7 @@ from courtside.session import cut_lineage
 KMER = 32
 SHALLOW = 48
 PLACE = np.uint64(2**30 - 1)
+TOGETHER = 500
 STRETCHES = "doc_id long, key long, stretch long, low int, high int, anchor int"
 
 
@@ -169,11 +175,29 @@ def repeated_windows(members: list[tuple[bytes, int]], length: int) -> list[list
     return found
 
 
+def window_hashes(pieces: pa.Array, length: int) -> tuple[np.ndarray, ...]:
+    """For every window of ``length`` bytes within one of the byte strings: which string, where in it, and the window's hash."""
+    data, offsets = text_bytes(pieces.cast(pa.large_binary()))
+    counts = np.maximum(np.diff(offsets) - length + 1, 0)
+    piece = np.repeat(np.arange(len(counts)), counts)
+    place = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+    start = offsets[piece] + place
+    powers = np.multiply.accumulate(np.full(len(data) + 1, BASE))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1])])
+    back = np.multiply.accumulate(np.full(len(data) + 1, INVERSE))
+    return piece, place, mix((sums[start + length] - sums[start]) * back[start]).view(np.int64)
+
+
 def _compared(length: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows (key, stretch, anchor, bytes) sorted by key; gives the repeated windows of each stretch."""
+        """Rows (key, alone, stretch, anchor, bytes) sorted by key.
+
+        Gives the repeated windows of the stretches compared here (``alone`` is null),
+        and every window of the others with its hash.
+        """
         group: list[tuple[int, int, bytes]] = []
         key, out = None, ([], [], [], [])
+        names = ["key", "stretch", "from", "to", "window"]
 
         def close() -> None:
             if len(group) > 1:
@@ -183,27 +207,49 @@ def _compared(length: int):
                             column.append(value)
             group.clear()
 
+        def found() -> pa.RecordBatch:
+            columns = [*(pa.array(c, pa.int64()) for c in out), pa.nulls(len(out[0]), pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, names)
+
         for batch in batches:
-            for k, stretch, at, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            apart = pc.is_valid(batch.column(1))
+            single = batch.filter(apart)
+            for at in range(0, len(single), 1000):
+                some = single.slice(at, 1000)
+                piece, place, hashes = window_hashes(some.column(4), length)
+                yield pa.RecordBatch.from_arrays([some.column(0).take(pa.array(piece)), some.column(2).take(pa.array(piece)),
+                                                  pa.array(place), pa.array(place), pa.array(hashes)], names)
+            for k, _, stretch, at, data in zip(*(c.to_pylist() for c in batch.filter(pc.invert(apart)).columns), strict=True):
                 if k != key:
                     close()
                     key = k
                 group.append((stretch, at, data))
             if len(out[0]) > 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], ["key", "stretch", "from", "to"])
+                yield found()
                 out = ([], [], [], [])
         close()
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], ["key", "stretch", "from", "to"])
+        yield found()
 
     return compare
 
 
-def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def counted_windows(windows: DataFrame) -> DataFrame:
+    """Of rows (key, stretch, from, to, window), one for each window of a stretch: the runs of windows that another stretch of the key has too."""
+    again = windows.groupBy("key", "window").agg(F.count("*").alias("n")).where("n > 1")
+    place = F.row_number().over(Window.partitionBy("key", "stretch").orderBy("from"))
+    return (windows.join(again, ["key", "window"], "left_semi").withColumn("run", F.col("from") - place)
+            .groupBy("key", "stretch", "run").agg(F.min("from").alias("from"), F.max("to").alias("to")).drop("run"))
+
+
+def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text", together: int = TOGETHER) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans and ``kept``, its UTF-8 bytes outside repeated strings.
 
     A byte goes if a string of ``length`` bytes that covers it also starts
     anywhere else in the documents; every occurrence goes.  Ids must be unique.
     Null counts as empty; shorter texts stay whole.
+
+    Up to ``together`` different stretches around one anchor are sorted in one task;
+    of more, the windows are counted.  The result is the same.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
@@ -217,11 +263,11 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(w["key"], w["stretch"], w["anchor"] - w["low"], data[w["low"]:w["high"] + length])
+            rows = [(w["key"], w["alone"], w["stretch"], w["anchor"] - w["low"], data[w["low"]:w["high"] + length])
                     for text, wanted in zip(*(c.to_pylist() for c in batch.columns), strict=True) for data in [text.encode()] for w in wanted]
-            columns = list(zip(*rows, strict=True)) or [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                                             ["key", "stretch", "anchor", "bytes"])
+            columns = list(zip(*rows, strict=True)) or [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 4 + [pa.binary()], strict=True)],
+                                             ["key", "alone", "stretch", "anchor", "bytes"])
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -245,12 +291,16 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     rows = cut_lineage(texts.mapInArrow(find, STRETCHES))
-    distinct = cut_lineage(rows.where("anchor >= 0").groupBy("key", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "low", "high", "anchor")).alias("one")))
-    shared = distinct.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    wanted = (distinct.join(shared, "key").select("one.doc_id", F.struct("key", "stretch", "one.low", "one.high", "one.anchor").alias("w"))
+    distinct = cut_lineage(rows.where("anchor >= 0").groupBy("key", "stretch").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "low", "high", "anchor")).alias("one")))
+    shared = distinct.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    alone = F.when(F.col("n") > together, F.col("stretch")).alias("alone")
+    wanted = (distinct.join(shared, "key").select("one.doc_id", F.struct("key", alone, "stretch", "one.low", "one.high", "one.anchor").alias("w"))
               .groupBy("doc_id").agg(F.collect_list("w").alias("wanted")))
-    pieces = texts.join(wanted, "doc_id").select("text", "wanted").mapInArrow(cut_out, "key long, stretch long, anchor long, bytes binary")
-    partly = (pieces.repartition("key").sortWithinPartitions("key").mapInArrow(_compared(length), "key long, stretch long, from long, to long")
+    pieces = texts.join(wanted, "doc_id").select("text", "wanted").mapInArrow(cut_out, "key long, alone long, stretch long, anchor long, bytes binary")
+    compared = cut_lineage(pieces.repartition("key", "alone").sortWithinPartitions("key").mapInArrow(
+        _compared(length), "key long, stretch long, from long, to long, window long"))
+    partly = (compared.where("window is null").drop("window").unionByName(counted_windows(compared.where("window is not null")))
               .groupBy("key", "stretch").agg(F.collect_set(F.struct("from", "to")).alias("ranges")))
     whole = distinct.where("copies > 1").select("key", "stretch", F.lit(True).alias("whole"))
     hits = partly.join(whole, ["key", "stretch"], "full")

@@ -91,14 +91,21 @@ def test_suffix_order():
         assert [texts[i] for i in repeats.deep_shallow_order(texts)] == sorted(texts)
 
 
-def test_repeated_strings_against_every_window(docs):
-    length = 400
-    texts = {r.doc_id: (r.text or "").encode() for r in docs.collect()}
+@pytest.mark.parametrize("together", [repeats.TOGETHER, 2])
+def test_repeated_strings_against_every_window(spark, docs, together):
+    """Also made-up texts around one passage, some with the words next to it in common; with ``together`` 2 their windows are counted, not sorted."""
+    length, passage, near_it = 400, prose(20, 150), prose(21, 90)
+    around = [(100 + i, f"{prose(30 + i, 90)} {near_it[-i % 7 * 60:]} {passage} {near_it[:i % 5 * 70]} {prose(60 + i, 90)}") for i in range(25)]
+    around += [(200, ("ab" * 300) + "é" * 300), (201, "x" + "ab" * 250)]
+    every = docs.select("doc_id", "text").union(spark.createDataFrame(around, "doc_id long, text string"))
+    texts = {r.doc_id: (r.text or "").encode() for r in every.collect()}
     seen: dict[bytes, int] = {}
     for t in texts.values():
         for p in range(len(t) - length + 1):
             seen[t[p:p + length]] = seen.get(t[p:p + length], 0) + 1
-    for r in repeats.without_repeats(docs, length).collect():
+    got = repeats.without_repeats(every, length, together=together).collect()
+    assert len(got) == len(texts)
+    for r in got:
         t = texts[r.doc_id]
         gone = np.zeros(len(t), bool)
         for p in range(len(t) - length + 1):
