@@ -130,12 +130,12 @@ def train(docs: DataFrame, labels: DataFrame, groups: tuple[tuple[str, ...], ...
     held = rows.select("doc", "toxic", "swapped", F.array_intersect("hashes", known).alias("hashes")).orderBy("doc", "swapped").toPandas()
     rows.unpersist()
     # texts with the same features and label are one row, so the matrix stays small
-    places = [np.searchsorted(vocabulary, np.sort(h)) for h in held["hashes"]]
+    places = [np.searchsorted(vocabulary, np.sort(h)).astype(np.int32) for h in held.pop("hashes")]
     copies = held["swapped"].to_numpy(bool)
-    rows_of = Counter((t, tuple(h)) for t, h, copy in zip(held["toxic"], places, copies, strict=True) if not copy)
+    rows_of = Counter((t, h.tobytes()) for t, h, copy in zip(held["toxic"], places, copies, strict=True) if not copy)
     x = np.zeros((len(rows_of), len(vocabulary)), np.int8)
     for i, (_, h) in enumerate(rows_of):
-        x[i, list(h)] = 1
+        x[i, np.frombuffer(h, np.int32)] = 1
     differences = np.zeros((copies.sum(), len(vocabulary)), np.int8)
     for i, at in enumerate(np.flatnonzero(copies)):
         differences[i, places[at]] += 1
