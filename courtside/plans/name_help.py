@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.names import with_match_key, with_name_form
@@ -29,7 +29,7 @@ def segments(edits: int) -> Column:
 
 
 def possible_segments(edits: int) -> Column:
-    """The parts that names within ``edits`` edits of this one may share with it."""
+    """The parts that names within ``edits`` edits of this one may share with it; some come twice."""
     size, parts = F.length("name_form"), edits + 1
     sizes = F.sequence(F.greatest(size - edits, F.lit(0)), size + edits)
 
@@ -38,27 +38,37 @@ def possible_segments(edits: int) -> Column:
         places = F.sequence(F.greatest(begin - edits, F.lit(0)), begin + edits)
         return F.transform(places, lambda p: F.struct(of.alias("size"), i.alias("part"), F.substring("name_form", p + 1, end - begin).alias("text")))
 
-    return F.array_distinct(F.flatten(F.flatten(F.transform(sizes, lambda of: F.transform(F.sequence(F.lit(0), F.lit(edits)), lambda i: at(of, i))))))
+    return F.flatten(F.flatten(F.transform(sizes, lambda of: F.transform(F.sequence(F.lit(0), F.lit(edits)), lambda i: at(of, i)))))
+
+
+def sharing_a_part(wanted: DataFrame, rated: DataFrame, edits: int) -> DataFrame:
+    """Pairs of names of a season and publisher that can be within ``edits`` edits.
+
+    A name has up to hundreds of parts, so the size of the stored names says
+    nothing about that of their parts: these are merged, never broadcast.  Names
+    are dealt over a fixed number of tasks, as a small file of them is much work.
+    """
+    tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = rated.select(*PLACE, "form", F.inline(segments(edits))).hint("merge")
+    parts = wanted.repartition(tasks, *PLACE, "name_form").select(*PLACE, "name_form", F.inline(possible_segments(edits)))
+    return parts.join(keys, [*PLACE, "size", "part", "text"]).select(*PLACE, "name_form", "form").distinct()
 
 
 def nearest_forms(wanted: DataFrame, rated: DataFrame) -> DataFrame:
     """For each (season, source, name_form) the (form, distance) of all closest ``rated`` (season, source, form)."""
     found = []
     for edits in REACH:
-        keys = rated.select(*PLACE, "form", F.inline(segments(edits)))
-        pairs = (wanted.select(*PLACE, "name_form", F.inline(possible_segments(edits))).join(keys, [*PLACE, "size", "part", "text"])
-                 .select(*PLACE, "name_form", "form").distinct())
-        near = cut_lineage(closest(pairs).where(F.col("distance") <= edits))
+        near = cut_lineage(closest(sharing_a_part(wanted, rated, edits), edits))
         found.append(near)
         wanted = cut_lineage(wanted.join(near, [*PLACE, "name_form"], "left_anti"))
     return found[0].unionByName(found[1]).unionByName(closest(wanted.join(rated, PLACE)))
 
 
-def closest(pairs: DataFrame) -> DataFrame:
-    """The pairs at each name's smallest distance."""
-    measured = pairs.withColumn("distance", F.levenshtein("name_form", "form"))
-    best = measured.groupBy(*PLACE, "name_form").agg(F.min("distance").alias("distance"))
-    return measured.join(best, [*PLACE, "name_form", "distance"]).select(*PLACE, "name_form", "form", "distance")
+def closest(pairs: DataFrame, within: int | None = None) -> DataFrame:
+    """The pairs at each name's smallest distance, if that is at most ``within``."""
+    measured = pairs.withColumn("distance", F.levenshtein("name_form", "form", within)).where("distance >= 0")
+    place = F.rank().over(Window.partitionBy(*PLACE, "name_form").orderBy("distance"))
+    return measured.withColumn("_place", place).where("_place = 1").select(*PLACE, "name_form", "form", "distance")
 
 
 def alias_suggestions(unmatched: DataFrame, ratings_a: DataFrame, ratings_b: DataFrame) -> DataFrame:

@@ -50,3 +50,13 @@ def test_only_the_rows_of_a_circle_are_cycles(spark):
     rows = [("A", "x", "y"), ("A", "y", "x"), ("A", "x", "z"), ("A", "z", "w"), ("A", "q", "q")]
     got = {(r.alias, r.canonical): r.cycle for r in alias_chains(spark.createDataFrame(rows, NAME_ALIASES)).collect()}
     assert got == {("x", "y"): True, ("y", "x"): True, ("x", "z"): False}
+
+
+def test_parts_of_names_are_never_broadcast(spark):
+    from courtside.plans.name_help import sharing_a_part
+    place = "season int, source string, "
+    wanted = spark.createDataFrame([(2010, "A", "north hill")], place + "name_form string")
+    rated = spark.createDataFrame([(2010, "A", "north hall"), (2010, "A", "quite another"), (2011, "A", "north hill")], place + "form string")
+    pairs = sharing_a_part(wanted, rated, 2)
+    assert [r.form for r in pairs.collect()] == ["north hall"]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
