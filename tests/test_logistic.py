@@ -83,3 +83,13 @@ def test_matches_mllib_with_rescaled_penalty(spark, made_up_rows):
                             labelCol="label").fit(v.withColumn("label", F.col("label").cast("double")))
     assert np.allclose(lr.coefficients.toArray(), ours.weights, atol=1e-4)
     assert lr.intercept == pytest.approx(ours.intercept, abs=1e-4)
+
+
+def test_a_row_evaluates_each_experiment_once(spark):
+    from pyspark.sql import functions as F
+    from courtside.plans.training import with_model_numbers
+    rows = spark.createDataFrame([(2010, 1), (2012, 3), (2015, 2)], "season int, fold int")
+    numbered = with_model_numbers(rows, [F.col("season") < 2011, F.col("season") < 2013], n_cs=2, folds=3)
+    got = {r.season: (sorted(r._train), sorted(r._eval)) for r in numbered.collect()}
+    assert got == {2010: ([1, 2, 4, 5, 1001, 1002, 1004, 1005], [0, 3, 1000, 1003]), 2012: ([1000, 1001, 1003, 1004], [1002, 1005]), 2015: ([], [])}
+    assert numbered._jdf.queryExecution().optimizedPlan().toString().count("< 2011") == 1
