@@ -8,6 +8,7 @@ Gumbel draw added to its log ratio, and the top k of the sums are taken.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 
 from courtside.llm.ordering import with_rank
 from courtside.llm.words import Words, slices
+from courtside.session import cut_lineage
 
 BUCKETS = 1 << 16
-TARGETS = 10_000
+PRIOR = 5.0
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,12 +40,8 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return both.astype(np.int64), text
 
 
-def log_ratios(docs: DataFrame, targets: DataFrame, id_col: str, text_col: str, prior: float = 5.0) -> np.ndarray:
-    """Log of target over raw frequency for each bucket, counted over all documents.
-
-    ``prior`` n-grams are added to what a bucket has and to what it would have
-    if targets were like all texts: buckets with little evidence count for little.
-    """
+def counts(docs: DataFrame, text_col: str) -> np.ndarray:
+    """How often each bucket comes up in all documents, and in those marked as ``_target``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, BUCKETS), np.int64)
@@ -55,12 +53,30 @@ def log_ratios(docs: DataFrame, targets: DataFrame, id_col: str, text_col: str,
                 sums[1] += np.bincount(buckets[chosen[at:at + len(texts)][text]], minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(sums[0]), pa.array(sums[1])], ["bucket", "raw", "target"])
 
-    marked = docs.join(F.broadcast(targets.select(F.col(id_col), F.lit(True).alias("_target"))), id_col, "left")
-    counts = (marked.select(text_col, F.coalesce("_target", F.lit(False))).mapInArrow(count, "bucket long, raw long, target long")
-              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
-    raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    raw[counts.bucket], target[counts.bucket] = counts.raw, counts.target
-    return np.log((target + prior) / (raw * (target.sum() / max(raw.sum(), 1)) + prior))
+    found = (docs.select(text_col, "_target").mapInArrow(count, "bucket long, raw long, target long")
+             .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
+    sums = np.zeros((2, BUCKETS))
+    sums[:, found.bucket] = found.raw, found.target
+    return sums
+
+
+def log_ratios(raw: np.ndarray, target: np.ndarray, all_raw: np.ndarray, all_target: np.ndarray) -> np.ndarray:
+    """Log of target over raw frequency, from a bucket's counts and those of all buckets together.
+
+    ``PRIOR`` n-grams are added to what a bucket has and to what it would have
+    if targets were like all texts: buckets with little evidence count for little.
+    """
+    return np.log((target + PRIOR) / (raw * (all_target / np.maximum(all_raw, 1)) + PRIOR))
+
+
+def ratios_unseen(texts: pa.Array, sums: np.ndarray) -> np.ndarray:
+    """Each target's log ratio as if it were not labelled: all other targets against all documents."""
+    buckets, text = features(texts)
+    each, times = np.unique(text * BUCKETS + buckets, return_counts=True)
+    text, buckets = each // BUCKETS, each % BUCKETS
+    own = np.bincount(text, times, len(texts))[text]
+    ratios = log_ratios(sums[0][buckets], sums[1][buckets] - times, sums[0].sum(), sums[1].sum() - own)
+    return np.bincount(text, times * ratios, len(texts))
 
 
 def gumbel(seed: int, *columns: str) -> Column:
@@ -69,22 +85,23 @@ def gumbel(seed: int, *columns: str) -> Column:
     return -F.log(-F.log(uniform))
 
 
-def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, hold: float = 0.995, seed: int = 1, targets: int = TARGETS,
+def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, hold: float = 0.995, seed: int = 1,
              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row of ``docs`` with ``log_ratio``, ``draw`` (log ratio plus Gumbel draw) and ``sampled``.
 
     ``labels`` has the id column and ``quality`` (1: target).  The target model
-    is fitted on two thirds of at most ``targets`` labelled documents, the raw
-    model on all.  The sample is the top ``k`` of the draws, or as many as are
-    needed to hold the share ``hold`` of the targets not fitted on.  Null texts
-    and those without words have a log ratio of 0 and are never sampled; without
-    targets, all others are.  Equal rows are drawn alike.  Columns named like a
-    result give way to it.
+    is fitted on all labelled documents, the raw model on all documents.  The
+    sample is the top ``k`` of the draws, or as many as are needed to hold the
+    share ``hold`` of the targets, each judged as if it were not labelled.
+    Null texts and those without words have a log ratio of 0 and are never
+    sampled; without targets, all others are.  Equal rows are drawn alike.
+    Columns named like a result give way to it.
     """
-    good = labels.where("quality = 1").select(id_col).distinct().orderBy(F.xxhash64(F.lit(seed), id_col)).limit(targets)
-    good = labels.sparkSession.createDataFrame(good.toPandas(), good.schema)
-    apart = F.pmod(F.xxhash64(F.lit(seed), F.lit("apart"), id_col), F.lit(3)) == 0
-    weights = labels.sparkSession.sparkContext.broadcast(log_ratios(docs, good.where(~apart), id_col, text_col))
+    good = labels.where("quality = 1").select(id_col).distinct()
+    marked = docs.select(id_col, text_col).join(good.withColumn("_target", F.lit(True)), id_col, "left")
+    sums = counts(marked.withColumn("_target", F.coalesce("_target", F.lit(False))), text_col)
+    context = labels.sparkSession.sparkContext
+    weights, known = context.broadcast(log_ratios(*sums, *sums.sum(axis=1))), context.broadcast(sums)
 
     @F.arrow_udf("double")
     def ratio(texts: pa.Array) -> pa.Array:
@@ -94,15 +111,29 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, hold: flo
             out[at:at + len(part)] = np.bincount(text, weights.value[buckets], len(part))
         return pa.array(out)
 
-    scored = docs.withColumn("log_ratio", ratio(text_col)).withColumn("draw", F.col("log_ratio") + gumbel(seed, id_col, text_col))
+    @F.arrow_udf("double")
+    def ratio_unseen(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(ratios_unseen(part, known.value) for _, part in slices(texts))]))
+
+    draw = F.col("log_ratio") + gumbel(seed, id_col, text_col)
+    scored = docs.withColumn("log_ratio", ratio(text_col)).withColumn("draw", draw)
     worded = F.coalesce(F.col(text_col).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     if k is not None:
         places = with_rank(scored.where(worded).select(id_col, "draw").distinct(), [F.desc("draw"), F.col(id_col)], "_place")
         taken = places.where(F.col("_place") < k).select(F.struct(id_col, "draw").alias("_top"), F.lit(True).alias("_taken"))
         marked = scored.join(taken, F.struct(id_col, "draw").eqNullSafe(F.col("_top")), "left")
         return marked.withColumn("sampled", worded & F.coalesce("_taken", F.lit(False))).drop("_top", "_taken")
-    floor = scored.join(F.broadcast(good.where(apart)), id_col).agg(F.percentile_approx("draw", 1 - hold, 10_000)).first()[0]
-    return scored.withColumn("sampled", worded & (F.col("draw") >= F.lit(float("-inf") if floor is None else floor)))
+    targets = docs.select(id_col, text_col).join(good, id_col, "left_semi").withColumn("log_ratio", ratio_unseen(text_col))
+    floor = lowest_held(targets.select(draw.alias("draw")), hold)
+    return scored.withColumn("sampled", worded & (F.col("draw") >= F.lit(floor)))
+
+
+def lowest_held(draws: DataFrame, hold: float) -> float:
+    """The draw that the share ``hold`` of all draws reaches; minus infinity without any."""
+    placed = cut_lineage(with_rank(draws, [F.col("draw")], "_place"))
+    place = max(math.ceil(round((1 - hold) * placed.count(), 6)) - 1, 0)
+    found = placed.where(F.col("_place") == place).first()
+    return float("-inf") if found is None else found["draw"]
 
 
 def quality_sample(spark: SparkSession, tables: str) -> DataFrame:

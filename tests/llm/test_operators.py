@@ -218,3 +218,17 @@ def test_quality_sample_leaves_junk(spark):
 def test_checksum_of_ids(spark):
     row = shards.with_crc32(spark.createDataFrame([(1, [1, 2])], "doc_id long, ids array<int>")).first()
     assert row.ids_crc32 == zlib.crc32(np.array([1, 2], "<u4").tobytes())
+
+
+def test_every_labelled_document_counts_as_a_target(spark):
+    # made-up texts, each of a word of its own
+    docs = spark.createDataFrame([(i, f"word{i} " * 40) for i in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 30)) for i in range(60)], "doc_id long, quality int")
+    ratios = {r.doc_id: r.log_ratio for r in quality.resample(docs, labels).collect()}
+    assert min(ratios[i] for i in range(30)) > max(ratios[i] for i in range(30, 60))
+
+
+def test_the_threshold_is_an_exact_place_among_all_draws(spark):
+    draws = spark.createDataFrame([(float(i),) for i in range(1000)], "draw double").repartition(7)
+    assert quality.lowest_held(draws, 0.995) == 4.0
+    assert quality.lowest_held(draws.where("draw < 0"), 0.995) == float("-inf")
