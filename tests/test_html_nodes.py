@@ -42,3 +42,11 @@ def test_bare_nbsp_before_a_digit_and_header_cells_in_text_pages():
     html = ('<div class="ratings-page"><pre>a</pre><pre>&nbsp7 Beta =<table><tr><th>Rk <font>no</font></th><td>x</td></tr></table></pre></div>')
     n = extract_nodes(html)
     assert n["pre2"] == ["&nbsp7 Beta =", "x"] and n["fonts"] == []
+
+
+def test_pages_beyond_one_slice_keep_their_places():
+    import pyarrow as pa
+    from courtside.functions.html_nodes import PAGES_AT_ONCE, page_nodes_udf
+    pages = [None if i % 5 == 0 else f"<table><tr><td>{i}</td></tr></table>" for i in range(2 * PAGES_AT_ONCE + 3)]
+    got = page_nodes_udf.func(pa.array(pages)).to_pylist()
+    assert [g and g["cells"] for g in got] == [None if p is None else [str(i)] for i, p in enumerate(pages)]
