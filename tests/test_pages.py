@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from courtside.operators import pages as P
 from courtside.operators.pages import typed_pages
 from courtside.plans import ratings as R
 from courtside.sources.tables import NAME_ALIASES, RATING_PAGES
@@ -116,3 +117,21 @@ def test_fetch_on_executors_and_saved_files(spark, tmp_path):
     saved = read_saved_pages(spark, str(tmp_path / "*" / "*.html"), "A", season_regex=r"/(\d{4})/").first()
     assert (saved.division, saved.season, saved.http_status) == ("L7", 2019, 200)
     assert saved.html.startswith("<td>café</td>")
+
+
+def test_pages_of_one_row_group_are_walked_by_many_small_tasks(spark, tmp_path, monkeypatch):
+    """However many splits the scan gives such a file, one of them holds all its pages."""
+    monkeypatch.setattr(P, "PAGES_PER_TASK", 5)
+    html = F.concat(F.lit("<table><tr><td>"), F.col("id"), F.lit("</td></tr></table>"))
+    made_up = spark.range(200).select(F.col("id").alias("page_id"), F.lit(200).alias("http_status"), html.alias("html"))
+    made_up.coalesce(1).write.parquet(str(tmp_path / "pages"))
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        walked = P.with_nodes(spark.read.parquet(str(tmp_path / "pages"))).select(
+            "page_id", F.col("nodes.cells").alias("cells"), F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
+    assert {r.page_id: r.cells for r in walked} == {i: [str(i)] for i in range(200)}
+    sizes = [sum(r.task == task for r in walked) for task in {r.task for r in walked}]
+    assert len(sizes) > 20 and max(sizes) < 20
