@@ -6,18 +6,26 @@ newest base and the changes after it.  A batch that is repeated after a failure
 overwrites its own folder; folders without a committed write are never read.
 Nothing is deleted, so the table can be read as it stood after any batch, also
 after :func:`compact` has written a new base.
+
+:func:`upsert_latest` also notes, under ``<table>/replaced``, the key and order of
+the stored rows that a batch replaces.  They are few next to the table, so neither
+a merge nor a reader has to move whole rows to find the latest of each key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce as fold
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtside.session import cut_lineage
-from courtside.sources.snapshots import committed_versions, filesystem, latest_by_key, merge_latest, snapshot_path
+from courtside.sources.snapshots import committed_versions, filesystem, latest_by_key, snapshot_path
+
+#: Keys that are copied to every executor, some 100 bytes each, so that the rows they are compared with stay where they are.
+FEW_KEYS = 1_000_000
 
 
 def last_change(spark: SparkSession, table: str) -> int:
@@ -50,8 +58,8 @@ def compact(spark: SparkSession, table: str, schema: StructType, reduce: Callabl
         reduce(read_changes(spark, table, schema, version)).write.mode("overwrite").parquet(snapshot_path(f"{table}/base", version))
 
 
-def is_outweighed(spark: SparkSession, table: str) -> bool:
-    """Whether the changes since the base hold more bytes than the base, the time to compact.
+def is_outweighed(spark: SparkSession, table: str, after: int = 1) -> bool:
+    """Whether the changes since the base, ``after`` or more, hold more bytes than the base, the time to compact.
 
     Compacting only then, all bases together stay in proportion to the table.
     """
@@ -61,12 +69,26 @@ def is_outweighed(spark: SparkSession, table: str) -> bool:
 
     base = committed_versions(spark, f"{table}/base")[-1:]
     since = [v for v in committed_versions(spark, f"{table}/changes") if not base or v > base[0]]
-    return size("changes", since) > size("base", base)
+    return len(since) >= after and size("changes", since) > size("base", base)
+
+
+def matching(rows: DataFrame, keys: DataFrame, columns: list[str], how: str) -> DataFrame:
+    """Join ``rows`` with stored ``keys`` on ``columns``, nulls being equal; ``keys``' own columns get a leading ``_``."""
+    renamed = keys.select(*[F.col(c).alias(f"_{c}") for c in keys.columns])
+    same = fold(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
+    return rows.join(F.broadcast(renamed) if keys.count() <= FEW_KEYS else renamed, same, how)
 
 
 def current_rows(spark: SparkSession, table: str, schema: StructType, key: list[str], order: list[str], until: int | None = None) -> DataFrame:
     """Per ``key`` the row with the greatest ``order``."""
-    return latest_by_key(read_changes(spark, table, schema, until), key, order)
+    rows = read_changes(spark, table, schema, until)
+    newest = last_change(spark, table) if until is None else until
+    base = [v for v in committed_versions(spark, f"{table}/base") if v <= newest][-1:]
+    since = {v for v in committed_versions(spark, f"{table}/changes") if v <= newest and (not base or v > base[0])}
+    if since - set(committed_versions(spark, f"{table}/replaced/changes")):
+        return latest_by_key(rows, key, order)
+    replaced = read_changes(spark, f"{table}/replaced", rows.select(*key, *order).schema, newest)
+    return matching(rows, replaced, [*key, *order], "left_anti")
 
 
 def upsert_latest(incoming: DataFrame, table: str, key: list[str], order: list[str], version: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -75,14 +97,27 @@ def upsert_latest(incoming: DataFrame, table: str, key: list[str], order: list[s
     Only rows that win are written.  With ``version`` (a stream's batch number)
     exactly that batch is written, again after a restart; without it the next
     one, and none if no row wins, so a replay leaves the table as it was.
+
+    Keys and orders alone tell which keys are contested: several incoming rows have
+    them, or a stored one.  All other rows are added as they are.
     """
     spark, schema = incoming.sparkSession, incoming.schema
     batch = last_change(spark, table) + 1 if version is None else version
-    before = current_rows(spark, table, schema, key, order, batch - 1)
-    added = cut_lineage(merge_latest(before, incoming, key, order))
+    stored = read_changes(spark, table, schema, batch - 1)
+    both = incoming.select(*key, F.lit(1).alias("_new"), F.lit(None).cast(stored.select(F.struct(*order)).schema[0].dataType).alias("stored")).unionAll(
+        stored.select(*key, F.lit(0), F.struct(*order)))
+    contested = cut_lineage(both.groupBy(*key).agg(F.sum("_new").alias("_new"), F.max("stored").alias("stored"))
+                            .where((F.col("_new") > 1) | (F.col("_new") == 1) & F.col("stored").isNotNull()).select(*key, "stored"))
+    latest = latest_by_key(matching(incoming, contested, key, "left_semi"), key, order)
+    won = cut_lineage(matching(latest, contested, key, "inner").where(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored")))
+                      .select(*schema.names, "_stored"))
+    added = matching(incoming, contested, key, "left_anti").unionByName(won.select(*schema.names))
+    replaced = won.where(F.col("_stored").isNotNull()).select(*key, *[F.col(f"_stored.{c}").alias(c) for c in order])
     if version is not None or not added.isEmpty():
+        # readers heed what a batch replaces once its change is there
+        replaced = write_change(replaced, f"{table}/replaced", batch)
         added = write_change(added, table, batch)
-    return added, before.join(added.select(*key), key, "left_semi").select(*schema.names)
+    return added, matching(stored, replaced, [*key, *order], "left_semi")
 
 
 def without_replaced(key: list[str], order: list[str]) -> Callable[[DataFrame], DataFrame]:

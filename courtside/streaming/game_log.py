@@ -30,6 +30,8 @@ from courtside.sources.tables import GAME_LOG
 Derived = dict[str, Callable[[DataFrame], DataFrame]]
 #: Key of a log entry, and what orders its recordings.
 LATEST = ["entry_id"], ["recorded_at"]
+#: Batches after which a new base is worth its writing; fewer are read as fast as one.
+MANY_CHANGES = 20
 
 
 def run_current_log_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, table: str,
@@ -49,7 +51,7 @@ def run_current_log_stream(spark: SparkSession, source_dir: str, checkpoint_dir:
         for name, (fn, out_schema) in incremental.items():
             _, previous = read_version(spark, f"{table}__{name}", out_schema, below=version)
             write_version(fn(previous, added, removed), f"{table}__{name}", version)
-        if is_outweighed(spark, table):
+        if is_outweighed(spark, table, MANY_CHANGES):
             compact(spark, table, schema, without_replaced(*LATEST))
         for name, fn in derived.items():
             write_version(fn(current_table(spark, table)), f"{table}__{name}", batch_id + 1)

@@ -49,3 +49,27 @@ def test_a_repeated_batch_takes_its_own_place(spark, tmp_path):
     for b, version in ((first, 1), (last, 2), (last, 2)):
         added, replaced = upsert_latest(b, table, *LATEST, version=version)
     assert [r.v for r in added.collect()] == ["new"] and [r.v for r in replaced.collect()] == ["a"]
+
+
+def test_repeated_null_and_equal_keys_within_a_batch(spark, tmp_path):
+    table = str(tmp_path / "tbl")
+    later = T0 + dt.timedelta(days=1)
+    schema = "k long, v string, t timestamp"
+    first = spark.createDataFrame([(1, "a", T0), (1, "a", T0), (2, "b", T0), (2, "newer", later), (None, "n", T0)], schema)
+    second = spark.createDataFrame([(None, "n2", later), (1, "late", T0 - dt.timedelta(days=1)), (2, "newest", later + dt.timedelta(days=1)), (3, "c", T0)], schema)
+    added, replaced = upsert_latest(first, table, *LATEST)
+    assert sorted(r.v for r in added.collect()) == ["a", "n", "newer"] and replaced.isEmpty()
+    added, replaced = upsert_latest(second, table, *LATEST)
+    assert sorted(r.v for r in added.collect()) == ["c", "n2", "newest"] and sorted(r.v for r in replaced.collect()) == ["n", "newer"]
+    assert sorted(r.v for r in current_rows(spark, table, first.schema, *LATEST).collect()) == ["a", "c", "n2", "newest"]
+
+
+def test_reading_the_latest_rows_moves_no_whole_rows(spark, tmp_path, capsys):
+    table = str(tmp_path / "tbl")
+    parts = batches(spark)
+    for b in parts:
+        upsert_latest(b, table, *LATEST)
+    now = current_rows(spark, table, parts[0].schema, *LATEST)
+    now.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted(r.v for r in now.collect()) == ["b", "c", "new"]
