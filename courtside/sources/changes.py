@@ -72,11 +72,15 @@ def is_outweighed(spark: SparkSession, table: str, after: int = 1) -> bool:
     return len(since) >= after and size("changes", since) > size("base", base)
 
 
-def matching(rows: DataFrame, keys: DataFrame, columns: list[str], how: str) -> DataFrame:
-    """Join ``rows`` with stored ``keys`` on ``columns``, nulls being equal; ``keys``' own columns get a leading ``_``."""
+def compared(keys: DataFrame) -> DataFrame:
+    """Stored keys made ready for :func:`matching`: their columns get a leading ``_``, and few keys are sent to every executor."""
     renamed = keys.select(*[F.col(c).alias(f"_{c}") for c in keys.columns])
-    same = fold(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
-    return rows.join(F.broadcast(renamed) if keys.count() <= FEW_KEYS else renamed, same, how)
+    return F.broadcast(renamed) if keys.count() <= FEW_KEYS else renamed
+
+
+def matching(rows: DataFrame, keys: DataFrame, columns: list[str], how: str) -> DataFrame:
+    """Join ``rows`` with :func:`compared` keys on ``columns``, nulls being equal."""
+    return rows.join(keys, fold(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]), how)
 
 
 def current_rows(spark: SparkSession, table: str, schema: StructType, key: list[str], order: list[str], until: int | None = None) -> DataFrame:
@@ -88,7 +92,7 @@ def current_rows(spark: SparkSession, table: str, schema: StructType, key: list[
     if since - set(committed_versions(spark, f"{table}/replaced/changes")):
         return latest_by_key(rows, key, order)
     replaced = read_changes(spark, f"{table}/replaced", rows.select(*key, *order).schema, newest)
-    return matching(rows, replaced, [*key, *order], "left_anti")
+    return matching(rows, compared(replaced), [*key, *order], "left_anti")
 
 
 def upsert_latest(incoming: DataFrame, table: str, key: list[str], order: list[str], version: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -106,8 +110,8 @@ def upsert_latest(incoming: DataFrame, table: str, key: list[str], order: list[s
     stored = read_changes(spark, table, schema, batch - 1)
     both = incoming.select(*key, F.lit(1).alias("_new"), F.lit(None).cast(stored.select(F.struct(*order)).schema[0].dataType).alias("stored")).unionAll(
         stored.select(*key, F.lit(0), F.struct(*order)))
-    contested = cut_lineage(both.groupBy(*key).agg(F.sum("_new").alias("_new"), F.max("stored").alias("stored"))
-                            .where((F.col("_new") > 1) | (F.col("_new") == 1) & F.col("stored").isNotNull()).select(*key, "stored"))
+    contested = compared(cut_lineage(both.groupBy(*key).agg(F.sum("_new").alias("_new"), F.max("stored").alias("stored"))
+                                      .where((F.col("_new") > 1) | (F.col("_new") == 1) & F.col("stored").isNotNull()).select(*key, "stored")))
     latest = latest_by_key(matching(incoming, contested, key, "left_semi"), key, order)
     won = cut_lineage(matching(latest, contested, key, "inner").where(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored")))
                       .select(*schema.names, "_stored"))
@@ -117,7 +121,7 @@ def upsert_latest(incoming: DataFrame, table: str, key: list[str], order: list[s
         # readers heed what a batch replaces once its change is there
         replaced = write_change(replaced, f"{table}/replaced", batch)
         added = write_change(added, table, batch)
-    return added, matching(stored, replaced, [*key, *order], "left_semi")
+    return added, matching(stored, compared(replaced), [*key, *order], "left_semi")
 
 
 def without_replaced(key: list[str], order: list[str]) -> Callable[[DataFrame], DataFrame]:
