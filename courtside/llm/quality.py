@@ -22,6 +22,8 @@ from courtside.session import cut_lineage
 
 BUCKETS = 1 << 16
 PRIOR = 5.0
+#: Ids that are copied to every executor, some 50 bytes each.
+FEW_TARGETS = 1_000_000
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,25 +43,31 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def counts(docs: DataFrame, text_col: str) -> np.ndarray:
-    """How often each bucket comes up in all documents, and in those marked as ``_target``."""
+    """How often each bucket comes up in the documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, BUCKETS), np.int64)
+        sums = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            chosen = batch.column(1).to_numpy(zero_copy_only=False)
-            for at, texts in slices(batch.column(0)):
-                buckets, text = features(texts)
-                sums[0] += np.bincount(buckets, minlength=BUCKETS)
-                sums[1] += np.bincount(buckets[chosen[at:at + len(texts)][text]], minlength=BUCKETS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(sums[0]), pa.array(sums[1])], ["bucket", "raw", "target"])
-
-    found = (docs.select(text_col, "_target").mapInArrow(count, "bucket long, raw long, target long")
-             .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
-    sums = np.zeros((2, BUCKETS))
-    sums[:, found.bucket] = found.raw, found.target
+            for _, texts in slices(batch.column(0)):
+                sums += np.bincount(features(texts)[0], minlength=BUCKETS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(sums)], ["bucket", "n"])
+
+    found = docs.select(text_col).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    sums = np.zeros(BUCKETS)
+    sums[found.bucket] = found.n
     return sums
 
 
+def target_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, few: int = FEW_TARGETS) -> DataFrame:
+    """Id and text of the documents labelled as targets, stored once for all that reads them.
+
+    Up to ``few`` ids are sent to every executor, so that texts stay where they
+    are; of more, each text is moved once.
+    """
+    good = cut_lineage(labels.where("quality = 1").select(id_col).distinct())
+    return cut_lineage(docs.select(id_col, text_col).join(F.broadcast(good) if good.count() <= few else good, id_col, "left_semi"))
+
+
 def log_ratios(raw: np.ndarray, target: np.ndarray, all_raw: np.ndarray, all_target: np.ndarray) -> np.ndarray:
     """Log of target over raw frequency, from a bucket's counts and those of all buckets together.
 
@@ -97,9 +105,8 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, hold: flo
     sampled; without targets, all others are.  Equal rows are drawn alike.
     Columns named like a result give way to it.
     """
-    good = labels.where("quality = 1").select(id_col).distinct()
-    marked = docs.select(id_col, text_col).join(good.withColumn("_target", F.lit(True)), id_col, "left")
-    sums = counts(marked.withColumn("_target", F.coalesce("_target", F.lit(False))), text_col)
+    targets = target_texts(docs, labels, id_col, text_col)
+    sums = np.stack([counts(docs, text_col), counts(targets, text_col)])
     context = labels.sparkSession.sparkContext
     weights, known = context.broadcast(log_ratios(*sums, *sums.sum(axis=1))), context.broadcast(sums)
 
@@ -123,8 +130,7 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, hold: flo
         taken = places.where(F.col("_place") < k).select(F.struct(id_col, "draw").alias("_top"), F.lit(True).alias("_taken"))
         marked = scored.join(taken, F.struct(id_col, "draw").eqNullSafe(F.col("_top")), "left")
         return marked.withColumn("sampled", worded & F.coalesce("_taken", F.lit(False))).drop("_top", "_taken")
-    targets = docs.select(id_col, text_col).join(good, id_col, "left_semi").withColumn("log_ratio", ratio_unseen(text_col))
-    floor = lowest_held(targets.select(draw.alias("draw")), hold)
+    floor = lowest_held(targets.withColumn("log_ratio", ratio_unseen(text_col)).select(draw.alias("draw")), hold)
     return scored.withColumn("sampled", worded & (F.col("draw") >= F.lit(floor)))
 
 

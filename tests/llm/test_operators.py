@@ -232,3 +232,12 @@ def test_the_threshold_is_an_exact_place_among_all_draws(spark):
     draws = spark.createDataFrame([(float(i),) for i in range(1000)], "draw double").repartition(7)
     assert quality.lowest_held(draws, 0.995) == 4.0
     assert quality.lowest_held(draws.where("draw < 0"), 0.995) == float("-inf")
+
+
+def test_target_texts_are_the_same_however_many(spark):
+    docs = spark.createDataFrame([(i % 50, f"text {i}") for i in range(60)] + [(None, "no id"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in [*range(70), 5]] + [(None, 1), (4, None)], "doc_id long, quality int")
+    want = sorted([(i % 50, f"text {i}") for i in range(60) if i % 2] + [(3, "")])
+    for few in (0, 1000):
+        found = quality.target_texts(docs, labels, "doc_id", "text", few).collect()
+        assert sorted((r.doc_id, r.text or "") for r in found) == want
