@@ -108,10 +108,13 @@ def upsert_latest(incoming: DataFrame, table: str, key: list[str], order: list[s
     spark, schema = incoming.sparkSession, incoming.schema
     batch = last_change(spark, table) + 1 if version is None else version
     stored = read_changes(spark, table, schema, batch - 1)
-    both = incoming.select(*key, F.lit(1).alias("_new"), F.lit(None).cast(stored.select(F.struct(*order)).schema[0].dataType).alias("stored")).unionAll(
-        stored.select(*key, F.lit(0), F.struct(*order)))
-    contested = compared(cut_lineage(both.groupBy(*key).agg(F.sum("_new").alias("_new"), F.max("stored").alias("stored"))
-                                      .where((F.col("_new") > 1) | (F.col("_new") == 1) & F.col("stored").isNotNull()).select(*key, "stored")))
+    both = incoming.select(*key, F.lit(1).alias("_new"), *[F.lit(None).cast(schema[c].dataType).alias(c) for c in order]).unionAll(
+        stored.select(*key, F.lit(0), *order))
+    # the greatest of a plain column is found by hashing, that of a struct by sorting all keys
+    newest = F.max(F.struct(*order)) if len(order) > 1 else F.struct(F.max(order[0]).alias(order[0]))
+    counted = both.groupBy(*key).agg(F.sum("_new").alias("_new"), F.count("*").alias("_all"), newest.alias("stored"))
+    contested = compared(cut_lineage(counted.where((F.col("_new") > 0) & (F.col("_all") > 1))
+                                     .select(*key, F.when(F.col("_all") > F.col("_new"), F.col("stored")).alias("stored"))))
     latest = latest_by_key(matching(incoming, contested, key, "left_semi"), key, order)
     won = cut_lineage(matching(latest, contested, key, "inner").where(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored")))
                       .select(*schema.names, "_stored"))
