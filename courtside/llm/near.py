@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.components import connected_components
 from courtside.llm.words import BASE, Words, mix, slices
-from courtside.session import cut_lineage
+from courtside.session import cut_lineage, small_batches
 
 SHINGLE = 5
 BANDS, ROWS = 38, 7
@@ -142,27 +142,30 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     nothing, and so are rows without an id, which are kept.  Equal rows count as
     one document.
     """
-    signed = cut_lineage(signatures(docs, id_col, text_col))
-    sets = signed.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("rep"))
-    own = cut_lineage(signed.where("doc_id is not null").join(sets, "same", "left").select(
-        "doc_id", "n_shingles", F.coalesce("rep", "doc_id").alias("rep"), F.when((F.col("rep") == F.col("doc_id")), F.col("bands")).alias("bands")))
-    # buckets of a band with two or more different sets
-    rows = own.where("bands is not null").dropDuplicates(["doc_id"]).select("rep", "n_shingles", F.explode("bands").alias("band"))
-    shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    rows = cut_lineage(rows.join(shared, "band"))
-    # who meets many others stands in the middle of its group
-    known = cut_lineage(rows.groupBy("rep").agg(F.sum("n").alias("met")))
-    contents = cut_lineage(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-                           .join(known.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    rows = rows.join(known, "rep").select("band", "rep", "met", "n_shingles")
-    # the middle of each bucket meets all its others
-    order = Window.partitionBy("band").orderBy(F.desc("met"), "rep")
-    middle = rows.withColumn("place", F.row_number().over(order)).where("place = 1").select("band", F.col("rep").alias("a"), F.col("n_shingles").alias("n_a"))
-    pairs = (rows.join(middle, "band").where("rep <> a").where(sizes_allow("n_a", "n_shingles", percent))
-             .select(F.least("a", "rep").alias("a"), F.greatest("a", "rep").alias("b")).distinct())
-    components = connected_components(linked(pairs, contents, percent))
-    links = linked(pairs_by_rare_shingles(unresolved(rows, components), components, contents, percent), contents, percent)
-    components = connected_components(links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    with small_batches(docs.sparkSession):
+        signed = cut_lineage(signatures(docs, id_col, text_col))
+        sets = signed.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("rep"))
+        own = cut_lineage(signed.where("doc_id is not null").join(sets, "same", "left").select(
+            "doc_id", "n_shingles", F.coalesce("rep", "doc_id").alias("rep"), F.when((F.col("rep") == F.col("doc_id")), F.col("bands")).alias("bands")))
+        # buckets of a band with two or more different sets
+        rows = own.where("bands is not null").dropDuplicates(["doc_id"]).select("rep", "n_shingles", F.explode("bands").alias("band"))
+        shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+        rows = cut_lineage(rows.join(shared, "band"))
+        # who meets many others stands in the middle of its group
+        known = cut_lineage(rows.groupBy("rep").agg(F.sum("n").alias("met")))
+        contents = cut_lineage(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+                               .join(known.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi"))
+        if contents.count() > known.count():  # texts are sorted by id only where ids repeat
+            contents = cut_lineage(contents.dropDuplicates(["doc_id"]))
+        rows = rows.join(known, "rep").select("band", "rep", "met", "n_shingles")
+        # the middle of each bucket meets all its others
+        order = Window.partitionBy("band").orderBy(F.desc("met"), "rep")
+        middle = rows.withColumn("place", F.row_number().over(order)).where("place = 1").select("band", F.col("rep").alias("a"), F.col("n_shingles").alias("n_a"))
+        pairs = (rows.join(middle, "band").where("rep <> a").where(sizes_allow("n_a", "n_shingles", percent))
+                 .select(F.least("a", "rep").alias("a"), F.greatest("a", "rep").alias("b")).distinct())
+        components = connected_components(linked(pairs, contents, percent))
+        links = linked(pairs_by_rare_shingles(unresolved(rows, components), components, contents, percent), contents, percent)
+        components = connected_components(links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     found = own.join(components.withColumnRenamed("node", "rep"), "rep", "left").withColumn("rep", F.coalesce("component", "rep"))
     found = found.select("doc_id", "n_shingles", F.col("rep").alias("component_id"), (F.col("doc_id") == F.col("rep")).alias("kept"))
     return found.unionByName(signed.where("doc_id is null").select("doc_id", "n_shingles", F.lit(None).cast("long").alias("component_id"), F.lit(True).alias("kept")))

@@ -79,6 +79,22 @@ def test_pipeline_drops_copies_from_four_fifths_on(spark):
     assert {r.doc_id for r in corpus_pipeline.dissimilar_documents(spark, docs, "").collect()} == {0, 2}
 
 
+def test_near_groups_take_long_texts_in_small_batches(spark, docs, monkeypatch):
+    def sizes(batches):
+        yield from (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"]) for b in batches)
+
+    long, most, write = spark.range(3000, numPartitions=1).select(F.repeat(F.lit("x"), F.lit(10_000))), [], near.cut_lineage
+
+    def written(df):
+        most.append(long.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0])
+        return write(df)
+
+    monkeypatch.setattr(near, "cut_lineage", written)
+    before = dict(spark.conf.getAll)
+    near.near_duplicates(docs)
+    assert most and max(most) < 6_000_000 and dict(spark.conf.getAll) == before
+
+
 def test_near_groups_of_no_rows(docs):
     assert near.near_duplicates(docs.where("false")).count() == 0
 
